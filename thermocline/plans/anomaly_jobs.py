@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import anomalies as A
 from ..operators.runs import anomaly_episodes as _episodes
-from ..sources.tables import read_table
+from ..sources.tables import append_if_any, read_path, read_table
 from ..work import work_dir
-from ..sources.tables import write_table, read_path
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,21 +21,15 @@ def anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch run of the anomaly stage over the whole readings table: appends
-    the flagged rows to an anomalies table (nothing when none is flagged)
-    and returns the rows it appended."""
+    """Batch run of the anomaly stage over the whole readings table.
+
+    Appends the flagged rows to an anomalies table, writing nothing when no
+    row is flagged, and returns the rows it appended.
+    """
     flagged = A.flag_anomalies(_readings(spark, tables_dir), only_flagged=True)
     target = work_dir(spark, "anomalies")
-    staged = flagged.cache()
-    if staged.limit(1).count() > 0:
-        write_table(staged, target, mode="append")
-    staged.unpersist()
-    from ..sources.tables import table_exists
-    from ..schemas import ANOMALY_COLUMNS
-
-    if not table_exists(spark, target):
-        return flagged.limit(0)
-    return read_path(spark, target).select(*ANOMALY_COLUMNS)
+    appended = append_if_any(flagged, target)
+    return read_path(spark, target) if appended else flagged.limit(0)
 
 
 def reading_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

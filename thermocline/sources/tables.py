@@ -61,6 +61,13 @@ def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = DEFAU
     writer.save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop URI)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` (a committed Parquet or
     Delta directory)."""
@@ -72,3 +79,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or fs.exists(
         jvm.org.apache.hadoop.fs.Path(path, "_delta_log")
     ) or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata"))
+
+
+def append_if_any(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
+    """Append ``df`` to the table at ``path`` unless it is empty.
+
+    The rows are counted while they are written (``observe``), so the plan
+    runs once; an empty result leaves no table and no files behind.
+    """
+    if df.isEmpty():
+        return False
+    write_table(df, path, mode="append", fmt=fmt)
+    return True
