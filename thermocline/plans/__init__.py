@@ -9,12 +9,20 @@ the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{([a-z_]+)\}")
+
 
 def reference_sql(name: str) -> str:
-    """The SQL statement of job ``name`` (``plans/<name>.sql``)."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement of job ``name`` (``plans/<name>.sql``).
+
+    ``{other}`` inside a statement stands for the statement of job ``other``
+    as a subquery, so derived jobs restate their base job once.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
 
 
 def sql_names() -> list[str]:
