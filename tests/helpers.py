@@ -1,14 +1,15 @@
 """Comparison helpers for the tests: run a job and its SQL statement and
-compare the two results as multisets."""
+compare the two results as multisets of rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 
 TABLES = ["messages", "bronze", "readings"]
 
@@ -17,74 +18,63 @@ def tables_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck(tables: str, sql: str) -> pd.DataFrame:
+class SqlResult:
+    def __init__(self, names: list[str], rows: list[tuple]):
+        self.names = names
+        self.rows = rows
+
+
+def duck(tables: str, sql: str) -> SqlResult:
+    """Run ``sql`` in DuckDB over the tables of a folder, fetching plain
+    Python values so NULL and NaN stay apart."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(tables, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    return SqlResult([d[0] for d in cur.description], cur.fetchall())
 
 
-def _norm(v):
+def norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).value // 1000
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (float, Decimal)):
+        f = float(v)
+        return "NaN" if math.isnan(f) else round(f, 6) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        delta = v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
-    if hasattr(v, "timestamp") and hasattr(v, "hour"):
-        ts = pd.Timestamp(v)
-        return _norm(ts)
+    if isinstance(v, int):
+        return v
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> Counter:
-    out = Counter()
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out[tuple(_norm(x) for x in rec)] += 1
-    return out
-
-
 def spark_rows(df, columns: list[str]) -> Counter:
-    out = Counter()
-    for r in df.select(*columns).collect():
-        out[tuple(_norm(pd.Timestamp(x) if _is_dt(x) else x) for x in r)] += 1
-    return out
-
+    return Counter(tuple(norm(x) for x in r) for r in df.select(*columns).collect())
 
-def _is_dt(x) -> bool:
-    import datetime as _dt
 
-    return isinstance(x, _dt.datetime)
+def sql_rows(res: SqlResult, columns: list[str]) -> Counter:
+    idx = [res.names.index(c) for c in columns]
+    return Counter(tuple(norm(r[i]) for i in idx) for r in res.rows)
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, columns: list[str] | None = None) -> None:
+def assert_same(spark_df, res: SqlResult, columns: list[str] | None = None) -> None:
     columns = columns or list(spark_df.columns)
     a = spark_rows(spark_df, columns)
-    b = rows_of(duck_df, columns)
-    only_a = a - b
-    only_b = b - a
+    b = sql_rows(res, columns)
+    only_a, only_b = a - b, b - a
     assert not only_a and not only_b, (
         f"{sum(only_a.values())} rows only in Spark, e.g. {list(only_a)[:3]}; "
         f"{sum(only_b.values())} only in SQL, e.g. {list(only_b)[:3]}"

@@ -62,7 +62,7 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
     """
     n = F.col(count_col)
     small = (
-        df.where(n <= chunk)
+        df.where((n >= 1) & (n <= chunk))
         .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), n.cast("bigint"))))
         .drop("_i")
     )

@@ -9,5 +9,5 @@ SELECT chip_id, event_timestamp, temp_c, pressure, temp_change_rate, pressure_ch
          CASE WHEN temp_c < -50 OR temp_c > 100 THEN 'temp_impossible' END,
          CASE WHEN pressure < 800 OR pressure > 1200 THEN 'pressure_impossible' END,
          CASE WHEN temp_c = 0 OR pressure = 0 THEN 'dead_sensor' END,
-         CASE WHEN temp_c < 0 OR pressure < 0 THEN 'negative_value' END], x -> x IS NOT NULL) AS reasons
+         CASE WHEN temp_c < 0 OR pressure < 0 THEN 'negative_value' END], lambda x: x IS NOT NULL) AS reasons
 FROM a WHERE is_anomaly
