@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import nanos_to_timestamp
 from ..schemas import (
@@ -45,21 +46,32 @@ QUARANTINE_REASONS = [
 ]
 
 
-def _object(parsed: Column) -> Column:
-    """A parsed level, or NULL when its text was not a JSON object."""
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+_SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT, T.StringType())])
+
+
+def _is_object(text: Column) -> Column:
+    """True when ``text`` is a JSON object (the token NaN counts as a number).
+
+    Parsed with a schema of the corrupt-record column alone, so no field can
+    be mistyped and only bad syntax or a non-object marks the record corrupt.
+    (The corrupt-record column of a full parse cannot tell this: it is also
+    set for an object with one mistyped field.)
+    """
+    parsed = F.from_json(text, _SYNTAX_ONLY)
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
 def parse_levels(df: DataFrame, text: str = "payload") -> DataFrame:
     """Add the three parsed levels ``_env``, ``_rd`` and ``_loc`` as structs.
 
-    Each level is parsed exactly once, in its own projection, so Catalyst
-    keeps one JSON parse per level instead of one per extracted field.
+    Each level is parsed exactly once, in its own projection.  Text that is
+    not a JSON object parses to a struct whose fields are all NULL except
+    the corrupt-record column, so the inner levels and every extracted field
+    are NULL without any further test.
     """
-    env = _object(F.from_json(F.col(text), ENVELOPE_SCHEMA))
-    step1 = df.withColumn("_env", env)
-    step2 = step1.withColumn("_rd", _object(F.from_json(F.col("_env.reading"), READING_SCHEMA)))
-    return step2.withColumn("_loc", _object(F.from_json(F.col("_rd.location"), LOCATION_SCHEMA)))
+    step1 = df.withColumn("_env", F.from_json(F.col(text), ENVELOPE_SCHEMA))
+    step2 = step1.withColumn("_rd", F.from_json(F.col("_env.reading"), READING_SCHEMA))
+    return step2.withColumn("_loc", F.from_json(F.col("_rd.location"), LOCATION_SCHEMA))
 
 
 def silver_columns() -> list[Column]:
@@ -98,7 +110,7 @@ def decode_readings(
             if {"partition", "offset"} <= set(df.columns)
             else F.lit("")
         )
-        violation = strict_violation()
+        violation = strict_violation(text)
         # The check is part of the projection, so the first failing task
         # aborts the whole job, and a write's commit protocol keeps no rows.
         guard = F.when(violation.isNotNull(), F.raise_error(F.concat(F.lit("malformed message: "), violation, where)))
@@ -106,7 +118,7 @@ def decode_readings(
     return parsed.select(*[F.col(c) for c in keep], *cols)
 
 
-def strict_violation() -> Column:
+def strict_violation(text: str = "payload") -> Column:
     """Name of the strict-mode fault of a parsed message, or NULL."""
     ts = F.col("_env.timestamp")
     bad_ts = ts.isNotNull() & ~ts.rlike(r"^-?[0-9]+$") | (
@@ -114,8 +126,9 @@ def strict_violation() -> Column:
     )
     t = F.col("_rd.temperature")
     short = t.isNotNull() & (F.size(t) < 2)
-    return F.when(F.col("_env").isNotNull() & bad_ts, F.lit("timestamp is not an integer")).when(
-        F.col("_env").isNotNull() & short, F.lit("temperature has fewer than two elements")
+    is_object = _is_object(F.col(text))
+    return F.when(is_object & bad_ts, F.lit("timestamp is not an integer")).when(
+        is_object & short, F.lit("temperature has fewer than two elements")
     )
 
 
@@ -140,9 +153,9 @@ def validation_reason(text: str = "payload") -> Column:
     )
     return (
         F.when(F.col(text).isNull(), "no_payload")
-        .when(F.col("_env").isNull(), "not_json")
+        .when(~_is_object(F.col(text)), "not_json")
         .when(nanos_to_timestamp(F.col("_env.timestamp")).isNull(), "bad_timestamp")
-        .when(F.col("_rd").isNull(), "bad_reading")
+        .when(~_is_object(F.col("_env.reading")), "bad_reading")
         .when(~chip_is_string, "no_chip")
         .when(F.col("_rd.altitude").isNull() | F.col("_rd.pressure").isNull(), "bad_measure")
         .when(~two_numbers, "bad_temperature")
