@@ -84,10 +84,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def append_if_any(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
     """Append ``df`` to the table at ``path`` unless it is empty.
 
-    The rows are counted while they are written (``observe``), so the plan
-    runs once; an empty result leaves no table and no files behind.
+    The rows are persisted (memory, spilling to disk) so the emptiness check
+    and the write share one run of the plan; an empty result leaves no table
+    and no files behind.
     """
-    if df.isEmpty():
-        return False
-    write_table(df, path, mode="append", fmt=fmt)
-    return True
+    staged = df.persist()
+    try:
+        if staged.isEmpty():
+            return False
+        write_table(staged, path, mode="append", fmt=fmt)
+        return True
+    finally:
+        staged.unpersist()

@@ -195,9 +195,14 @@ class AnomalyBatches:
         spark = batch.sparkSession
         if table_exists(spark, target):
             return
-        rows = self.flagged(batch)
-        if not rows.isEmpty():
-            rows.write.format(DEFAULT_FORMAT).mode("append").save(target)
+        # Persisted so the emptiness check and the write share one run of
+        # the window pipeline; a micro-batch is bounded by its trigger.
+        rows = self.flagged(batch).persist()
+        try:
+            if not rows.isEmpty():
+                rows.write.format(DEFAULT_FORMAT).mode("append").save(target)
+        finally:
+            rows.unpersist()
 
 
 def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
