@@ -1,4 +1,5 @@
-"""Anomaly flagging: the six reference scenarios and the edge cases."""
+"""Anomaly flagging: the six classic scenarios (jump, negative, impossible,
+zero, normal, independent devices) and the edge cases."""
 
 from datetime import datetime, timedelta, timezone
 

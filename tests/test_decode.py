@@ -48,6 +48,7 @@ def test_nested_and_quoted_forms_decode_the_same(spark):
     assert rows[0].event_timestamp.microsecond == 123456
 
 
+# Made-up malformed payloads: plain text, empty, truncated JSON, non-objects.
 @pytest.mark.parametrize("text", ["not json", "", "{\"timestamp\": 1, \"reading\":", "[1, 2]", "123", None])
 def test_non_object_text_gives_an_all_null_row(spark, text):
     (row,) = _decode(spark, [text])
@@ -100,6 +101,7 @@ def test_decoded_landed_rows_equal_the_readings_written_by_decode(spark, data_ro
 
 
 def test_validation_reasons_in_order(spark):
+    # Made-up messages, each broken in one way on purpose.
     good = {"chip_id": "a", "altitude": 1.0, "pressure": 1010.0, "temperature": [20.0, 68.0]}
     cases = [
         (None, "no_payload"),

@@ -10,7 +10,7 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Gold window length and the lookback span, in the reference's units.
+# Gold window length (minutes) and the anomaly lookback span (hours).
 WINDOW_MINUTES = 5
 LOOKBACK_HOURS = 6
 

@@ -49,12 +49,15 @@ def upsert_latest_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     fresh = latest_state(batch)
     if state is None:
         return fresh
-    as_struct = lambda df: df.select(
-        "chip_id",
-        F.struct(
-            "event_timestamp", "temp_c", "pressure", "altitude", "temp_f", "city", "country"
-        ).alias("s"),
-    )
+
+    def as_struct(df: DataFrame) -> DataFrame:
+        return df.select(
+            "chip_id",
+            F.struct(
+                "event_timestamp", "temp_c", "pressure", "altitude", "temp_f", "city", "country"
+            ).alias("s"),
+        )
+
     merged = (
         as_struct(state).unionByName(as_struct(fresh)).groupBy("chip_id").agg(F.max("s").alias("s"))
     )
