@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,21 +233,26 @@ def _match_contexts(width: int):
     return run
 
 
+def _keep(text: bytes, starts, width: int) -> tuple[list[bytes], int, int]:
+    """What is left of ``text``, how many bytes go, and in how many runs."""
+    kept, removed, runs, stop = [], 0, 0, 0
+    for first, last in sorted((s["first"], s["last"]) for s in starts):
+        if first > stop or not runs:
+            runs += 1
+            kept.append(text[stop:first])
+            stop = first
+        removed += max(0, last + width - stop)
+        stop = max(stop, last + width)
+    return [*kept, text[stop:]], removed, runs
+
+
 def _cut(width: int):
     def run(batches):
         for batch in stream(batches):
             out = []
             for text, starts in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"].to_pylist()):
-                kept, at, removed, runs = [], 0, 0, 0
-                stop = -1
-                for first, last in sorted((s["first"], s["last"]) for s in starts or ()):
-                    if first > stop:
-                        runs += 1
-                        kept.append(text[at:first])
-                        stop = first
-                    removed += max(0, last + width - stop)
-                    at = stop = max(stop, last + width)
-                kept = b"".join([*kept, text[at:]])
+                parts, removed, runs = _keep(text, starts or (), width)
+                kept = b"".join(parts)
                 out.append((len(text), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -256,19 +262,12 @@ def _cut(width: int):
     return run
 
 
-def cut_repeats(documents: DataFrame, width: int = WIDTH, class_limit: int = CLASS_LIMIT) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (removed runs), ``kept_sha256`` and the remaining bytes ``kept``.
-
-    Every text is taken whole as UTF-8; matches stay within one document each
-    and are judged on the input.  A NULL text is empty.  Repeated rows are
-    copies of each other and lose all they share.  Other columns are ignored.
-    ``width`` is even, 4 to 1000.
-    """
+def repeated_starts(texts: DataFrame, width: int = WIDTH, class_limit: int = CLASS_LIMIT) -> DataFrame:
+    """``row`` and ``starts``, the ranges in which repeated strings start, of
+    each of ``texts`` (``row``, ``text``) that has any."""
     if width % 2 or not 4 <= width <= 1000:
         raise ValueError("width must be even and from 4 to 1000")
     half = width // 2
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", row_key("doc_id", "text"))
     found = written(
         texts.where(F.octet_length("text") >= width).select("row", "text")
         .mapInArrow(_collect_anchors(width), "anchor long, around long, row long, place long, passes boolean")
@@ -276,11 +275,9 @@ def cut_repeats(documents: DataFrame, width: int = WIDTH, class_limit: int = CLA
         .mapInArrow(_settle_anchors, _FOUND), "anchors")
     places = found.where("anchor is not null")
     crowded = places.groupBy("anchor").count().where(F.col("count") > class_limit).select("anchor", F.lit(True).alias("crowded"))
-    # One shuffle of the texts serves both the contexts and the final cut.
-    by_row = texts.repartition("row")
     raw = F.encode("text", "UTF-8")
     near = (
-        places.join(crowded, "anchor", "left").join(by_row, "row")
+        places.join(crowded, "anchor", "left").join(texts.select("row", "text").dropDuplicates(["row"]), "row")
         .select("anchor", "row", "first", "crowded", F.greatest(F.lit(0), F.col("first") - half).alias("from"), raw.alias("bytes"))
         .select("anchor", "row", "first", "crowded", "from",
                 F.expr(f"substring(bytes, int(from + 1), int(first - from + {width}))").alias("bytes"))
@@ -299,13 +296,41 @@ def cut_repeats(documents: DataFrame, width: int = WIDTH, class_limit: int = CLA
                 F.xxhash64(F.substring("bytes", F.col("skip") + 1, F.lit(width))).alias("string")))
     often = strings.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
     hashed = strings.join(often, ["anchor", "string"]).select("row", "first", F.col("first").alias("last"))
-    starts = (
+    return (
         found.where("anchor is null").select("row", "first", "last").unionByName(matched).unionByName(hashed)
         .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("starts")))
-    return by_row.join(starts, "row", "left").select("doc_id", "text", "starts").mapInArrow(
+
+
+def cut_repeats(documents: DataFrame, width: int = WIDTH, class_limit: int = CLASS_LIMIT) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs), ``kept_sha256`` and the remaining bytes ``kept``.
+
+    Every text is taken whole as UTF-8; matches stay within one document each
+    and are judged on the input.  A NULL text is empty.  Repeated rows are
+    copies of each other and lose all they share.  Other columns are ignored.
+    ``width`` is even, 4 to 1000.
+    """
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", row_key("doc_id", "text"))
+    return texts.join(repeated_starts(texts, width, class_limit), "row", "left").select("doc_id", "text", "starts").mapInArrow(
         _cut(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
+def without_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """The documents, all columns, with the repeated strings cut from ``text``.
+    Characters that a cut leaves incomplete go as well."""
+    keyed = documents.withColumn("_row", row_key("doc_id", F.coalesce("text", F.lit(""))))
+    starts = repeated_starts(keyed.select(F.col("_row").alias("row"), "text"), width).select(
+        F.col("row").alias("_row"), F.col("starts").alias("_starts"))
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([
+            t if s is None else b"".join(_keep(t.encode(), s, width)[0]).decode("utf-8", "ignore") for t, s in zip(text, starts)],
+            dtype=object)
+
+    return keyed.join(starts, "_row", "left").withColumn("text", cut("text", "_starts")).drop("_row", "_starts")
+
+
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document once repeated 200-byte strings are cut."""
     return cut_repeats(table(spark, tables_dir, "documents")).drop("kept")
