@@ -22,17 +22,18 @@ SAMPLE, SAMPLE_CHARS = 8000, 3000
 THRESHOLD = 0.7
 
 _BUCKETS, _SIZE, _STATE = 1 << 15, 12, 8
+_RUN = 5
 _MARKS = b".,;:!?\"'()[]*#%$&|-"
 #: Words that a worker remembers before it starts afresh.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 
 
 def features(word: bytes) -> list[int]:
     """Buckets of a word and of its character runs."""
     word = word.strip(_MARKS) or word
     framed = b"<" + word + b">"
-    runs = {framed[i : i + n] for n in (4, 6) for i in range(max(1, len(framed) - n + 1))}
-    return [1 + zlib.crc32(b"w" + word) % (_BUCKETS - 1), *(1 + zlib.crc32(r) % (_BUCKETS - 1) for r in sorted(runs))]
+    crc, size = zlib.crc32, _BUCKETS - 1
+    return [1 + crc(word) % size, *[1 + crc(framed[i : i + _RUN]) % size for i in range(max(1, len(framed) - _RUN + 1))]]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -52,6 +53,15 @@ def windows(numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(owner)
 
 
+def _gather(rows: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the ``rows`` that go to each of ``size`` places."""
+    out = np.zeros((size, rows.shape[1]), rows.dtype)
+    order = np.argsort(to, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(to[order]) > 0])
+    out[to[order[starts]]] = np.add.reduceat(rows[order], starts)
+    return out
+
+
 def _sigmoid(x):
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -111,7 +121,7 @@ class Network:
         d_weight = weight * (d_weight - (weight * d_weight).sum(0))
         g["attend"] = np.einsum("tsc,tc->s", states, d_weight)
         d_states = weight[:, None] * d_pooled + p["attend"][:, None] * d_weight[:, None]
-        d_gates, carry = np.zeros_like(gates), [0.0, 0.0]
+        d_steps, carry = np.zeros((len(states), label.size, gates.shape[1]), gates.dtype), [0.0, 0.0]
         for d, t, h, z, r, c, u in reversed(saved):
             dh = d_states[t, _STATE * d : _STATE * (d + 1)] + carry[d]
             dc = dh * (1 - z) * (1 - c * c)
@@ -119,13 +129,14 @@ class Network:
             du = np.concatenate([dz, dr, dc * r])
             carry[d] = dh * z + p["recur"][d].T @ du
             g["recur"][d] += du @ h.T
-            np.add.at(d_gates[:, 3 * _STATE * d : 3 * _STATE * (d + 1)], at[:, t], np.concatenate([dz, dr, dc]).T)
+            d_steps[t, :, 3 * _STATE * d : 3 * _STATE * (d + 1)] = np.concatenate([dz, dr, dc]).T
+        d_gates = _gather(d_steps.reshape(-1, gates.shape[1]), at.T.ravel(), len(gates))
         d_mean = np.zeros_like(mean)
         for d in (0, 1):
             own = d_gates[:, 3 * _STATE * d : 3 * _STATE * (d + 1)]
             g["input"][d], g["bias"][d] = own.T @ mean, own.sum(0)
             d_mean += own @ p["input"][d]
-        np.add.at(g["embed"], np.concatenate(words), np.repeat(d_mean / np.sqrt(sizes)[:, None], sizes, 0))
+        g["embed"] = _gather(np.repeat(d_mean / np.sqrt(sizes)[:, None], sizes, 0), np.concatenate(words), len(p["embed"]))
         return g
 
     def probability(self, logit: np.ndarray) -> np.ndarray:
@@ -141,7 +152,7 @@ def _tellings(found: list[set[int]], label: np.ndarray) -> np.ndarray:
     return np.log(share[1] / share[0]) * (seen[1] > 1)
 
 
-def train(texts: list[str], labels: list[int], steps: int = 900, batch: int = 192) -> Network:
+def train(texts: list[str], labels: list[int], steps: int = 600, batch: int = 150) -> Network:
     """Fit on whole labelled texts.  A label says nothing about where a text is
     toxic, so at first the window with the most telling word stands for it,
     later the one that the network finds worst."""
