@@ -22,7 +22,7 @@ from .common import stream, table
 
 MODEL = "piece_bpe_32k.model"
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 _SPACE = "▁"
 _WORDS = re.compile(f"\n|{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+")
@@ -108,7 +108,7 @@ def encode_texts(documents: DataFrame, model: str, digests_only: bool = False) -
 
     def run(batches):
         encoder = _encoder(proto)
-        for batch in stream(batches, 8 << 20):
+        for batch in stream(batches, 2 << 20):
             ids = encoder.encode([t or "" for t in batch["text"].to_pylist()])
             listed = [array("I", i).tolist() for i in ids]
             decoded = encoder.library.decode(listed, num_threads=1)
