@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .common import stream, table
 
 MODEL = "piece_bpe_32k.model"
-#: Words that a worker remembers before it starts afresh.
+#: Words that a worker remembers; as many that it met before are kept beside them.
 REMEMBERED = 150_000
 
 _SPACE = "▁"
@@ -40,6 +40,7 @@ class PieceEncoder:
         if any(_SPACE in p.lstrip(_SPACE) or ("\n" in p and p != "\n") for p in self.ids):
             raise ValueError("pieces that reach across words are not supported")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: the best pair first, the leftmost of equals."""
@@ -81,9 +82,12 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, begin and end included, as unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         split = [_WORDS.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
-        self.learn({w for words in split for w in words} - self.known.keys())
+        new = {w for words in split for w in words} - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(new - again)
         first, last = (array("I", [i]).tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         known = self.known.__getitem__
         return [first + b"".join(map(known, words)) + last for words in split]
