@@ -57,7 +57,7 @@ def test_tree_equals_sequential_weighting(spark):
     assert got[other].held_out and isclose(got[other].score, expected, rel_tol=1e-5)
 
 
-@pytest.mark.parametrize("held_words", [200_000, 3])
+@pytest.mark.parametrize("held_words", [100_000, 3])
 def test_word_scores_and_held_out_cost(spark, held_words):
     r = random.Random(6)
     syllables = ["an", "er", "tion", "th", "é", "ou"]

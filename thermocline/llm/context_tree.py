@@ -20,9 +20,9 @@ from .common import row_key, stream, table, written
 DEPTH = 5
 #: Contexts that the tree tells apart, the most frequent ones; the rest share
 #: an estimate at each node.  This bounds the model, not what is counted.
-CONTEXTS = 1 << 16
+CONTEXTS = 1 << 15
 #: Words whose counts every worker holds; rarer ones are joined.
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 
 _END = b"\n"
 _HALF = np.log(0.5)
@@ -190,8 +190,8 @@ def fit(counts: DataFrame, limit: int = CONTEXTS) -> ContextTree:
     least = cut[0] + 1 if cut[1] > limit else 0         # a shorter context is never rarer than a longer one
     kept = totals.where(F.col("total") >= least).select("depth", F.col("context"))
     found = followed.withColumn("context", F.shiftright("gram", 8)).join(kept, ["depth", "context"]).select(
-        "context", "depth", F.col("gram").bitwiseAND(255).alias("follower"), "n").toPandas()
-    return ContextTree(*(found[c].to_numpy(np.int64) for c in ("context", "depth", "follower", "n")))
+        "context", "depth", F.col("gram").bitwiseAND(255).alias("follower"), "n").toArrow()
+    return ContextTree(*(found[c].to_numpy().astype(np.int64) for c in ("context", "depth", "follower", "n")))
 
 
 def _score(shared):
@@ -237,7 +237,8 @@ def score_documents(documents: DataFrame, contexts: int = CONTEXTS, held_words:
         .groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
     words = counts.where("word is not null").select("word", "n")
     train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(r.word): log10(r.n + 1) for r in words.orderBy(F.octet_length("word") > 0, F.desc("n"), "word").limit(held_words).collect()}
+    top = words.orderBy(F.octet_length("word") > 0, F.desc("n"), "word").limit(held_words).toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))
     tree = fit(counts, contexts) if train else None
     shared = documents.sparkSession.sparkContext.broadcast((tree, frequent))
     scored = written(docs.mapInArrow(_score(shared), (
