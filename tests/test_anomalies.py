@@ -1,20 +1,19 @@
-"""Anomaly flagging: the six classic scenarios (jump, negative, impossible,
-zero, normal, independent devices) and the edge cases."""
+"""Anomaly flagging: each kind of fault, steady readings and the edge cases."""
 
 from datetime import datetime, timedelta, timezone
 
 from thermocline.operators.anomalies import flag_anomalies, reading_deltas, rule_counts
 from thermocline.schemas import SILVER_SCHEMA
 
-T0 = datetime(2026, 2, 17, 14, 0, tzinfo=timezone.utc)
+T0 = datetime(2026, 3, 4, 6, 30, tzinfo=timezone.utc)
 
 
 def _rows(spark, temps, pressures=None, chips=None, times=None):
     n = len(temps)
-    pressures = pressures or [1013.0] * n
-    chips = chips or ["sensor1"] * n
+    pressures = pressures or [1011.5] * n
+    chips = chips or ["cellar"] * n
     times = times or [T0 + timedelta(minutes=i) for i in range(n)]
-    data = [(times[i], chips[i], 100.0, pressures[i], temps[i]) + (None,) * 9 for i in range(n)]
+    data = [(times[i], chips[i], 42.0, pressures[i], temps[i]) + (None,) * 9 for i in range(n)]
     return spark.createDataFrame(data, SILVER_SCHEMA)
 
 
@@ -24,27 +23,29 @@ def _flags(df):
 
 
 def test_jump_flags_the_spike_and_the_recovery(spark):
-    df = _rows(spark, [[20.0, 68.0], [20.5, 68.9], [25.0, 77.0], [20.8, 69.4]])
-    assert _flags(df) == [False, False, True, True]
+    df = _rows(spark, [[19.25, 66.65], [19.5, 67.1], [22.75, 72.95], [22.5, 72.5], [18.5, 65.3]])
+    assert _flags(df) == [False, False, True, False, True]
 
 
 def test_negative_impossible_and_zero(spark):
-    assert _flags(_rows(spark, [[20.0, 68.0], [-10.0, 14.0]])) == [False, True]
-    assert _flags(_rows(spark, [[20.0, 68.0], [150.0, 302.0]])) == [False, True]
-    assert _flags(_rows(spark, [[20.0, 68.0], [0.0, 0.0]], [1013.0, 0.0])) == [False, True]
+    start = [21.5, 70.7]
+    assert _flags(_rows(spark, [start, [-3.25, 26.15]])) == [False, True]
+    assert _flags(_rows(spark, [start, [327.67, 621.8]])) == [False, True]
+    assert _flags(_rows(spark, [start, start, [0.0, 32.0]], [1009.0, 0.0, 1009.0])) == [False, True, True]
 
 
-def test_normal_readings_are_not_flagged(spark):
-    df = _rows(spark, [[20.0, 68.0], [20.5, 68.9], [21.0, 69.8], [20.8, 69.4]],
-               [1013.0, 1012.5, 1012.0, 1011.8])
-    assert _flags(df) == [False] * 4
+def test_steady_readings_are_not_flagged(spark):
+    df = _rows(spark, [[22.5, 72.5], [21.75, 71.15], [20.25, 68.45]], [1007.5, 1016.0, 1009.25])
+    assert _flags(df) == [False] * 3
 
 
 def test_devices_are_independent(spark):
-    times = [T0, T0 + timedelta(minutes=1)] * 2
-    df = _rows(spark, [[20.0, 68.0], [25.0, 77.0], [20.0, 68.0], [20.5, 68.9]],
-               chips=["sensor1", "sensor1", "sensor2", "sensor2"], times=times)
-    assert _flags(df) == [False, True, False, False]
+    times = [T0 + timedelta(seconds=40 * i) for i in (0, 1, 2, 3)]
+    df = _rows(spark, [[18.25, 64.85], [22.75, 72.95], [18.5, 65.3], [22.5, 72.5]],
+               chips=["attic", "kiln", "attic", "kiln"], times=times)
+    assert _flags(df) == [False] * 4
+    one = _rows(spark, [[18.25, 64.85], [22.75, 72.95], [18.5, 65.3], [22.5, 72.5]], times=times)
+    assert _flags(one) == [False, True, True, True]
 
 
 def test_bounds_are_strict(spark):

@@ -21,14 +21,12 @@ def _msg(ts, reading, nested=False):
     return json.dumps({"timestamp": ts, "reading": reading if nested else json.dumps(reading)})
 
 
-def test_decode_example(spark):
-    location = json.dumps({"lat": 37.7749, "lon": -122.4194})
-    reading = {"chip_id": "2050", "altitude": 100.5, "pressure": 1013.25, "temperature": [20.0, 68.0],
-               "location": location}
-    (row,) = _decode(spark, [_msg(1000000000000000000, reading)])
-    assert row.chip_id == "2050" and row.altitude == 100.5 and row.pressure == 1013.25
-    assert row.temperature == [20.0, 68.0]
-    assert row.event_timestamp.replace(tzinfo=timezone.utc) == datetime(2001, 9, 9, 1, 46, 40, tzinfo=timezone.utc)
+def test_decode_message(spark):
+    reading = {"chip_id": "greenhouse-7", "altitude": -3.5, "pressure": 1021.75, "temperature": [24.5, 76.1],
+               "location": json.dumps({"planet": "earth"})}
+    (row,) = _decode(spark, [_msg(1772956800250000000, reading)])
+    assert (row.chip_id, row.altitude, row.pressure, row.temperature) == ("greenhouse-7", -3.5, 1021.75, [24.5, 76.1])
+    assert row.event_timestamp.replace(tzinfo=timezone.utc) == datetime(2026, 3, 8, 8, 0, 0, 250000, tzinfo=timezone.utc)
     assert all(row[c] is None for c in SILVER_COLUMNS[5:])
 
 

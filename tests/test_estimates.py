@@ -51,7 +51,7 @@ def test_forecast_equals_numpy_fit(spark):
     c = F.get(F.col("temperature"), 0)
     series = {}
     for x in r.select("chip_id", F.unix_micros("event_timestamp").alias("t"), c.alias("c")).collect():
-        if x.chip_id is None or x.t is None or x.c is None or math.isnan(x.c) or not -50 <= x.c <= 100:
+        if x.chip_id is None or x.t is None or x.c is None or math.isnan(x.c) or x.c == 0 or not -50 <= x.c <= 100:
             continue
         series.setdefault(x.chip_id, []).append((x.t, x.c))
     assert set(got) == set(series)
@@ -66,3 +66,12 @@ def test_forecast_equals_numpy_fit(spark):
             slope, intercept = 0.0, ys.mean()
         assert got[chip].readings_used == len(recent)
         assert abs(got[chip].forecast_c - (intercept + slope * 5 / 60)) < 1e-6
+
+
+def test_dead_sensor_does_not_drag_the_forecast(spark):
+    times = [f"2026-03-05 10:{m:02d}:00" for m in range(10)]
+    rows = [("shed", t, [21.0 if i < 6 else 0.0, None]) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "chip_id string, t string, temperature array<double>").select(
+        "chip_id", F.to_timestamp("t").alias("event_timestamp"), "temperature")
+    (row,) = temperature_forecast(df).collect()
+    assert row.readings_used == 6 and abs(row.forecast_c - 21.0) < 1e-9

@@ -1,5 +1,8 @@
 """Streaming queries equal their batch transforms; sinks are idempotent."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +11,9 @@ from thermocline.operators.ingest import enrich_bronze
 from thermocline.operators.rollup import gold
 from thermocline.plans import stream_jobs
 from thermocline.schemas import SILVER_COLUMNS
-from thermocline.sources.tables import read_path
 from thermocline.streaming import queries as Q
+from thermocline.streaming.folders import committed_folders
+from thermocline.streaming.pipeline import Layout, run_pipeline, table_counts
 from thermocline.work import work_dir
 
 from .helpers import tables_dir
@@ -42,16 +46,84 @@ def test_gold_stream_equals_batch_gold(spark):
     _same(streamed, gold(spark.read.parquet(f"{d}/readings.parquet")), ["start", "end", "avg_c", "avg_pressure"])
 
 
+def _landed(spark):
+    bronze = spark.read.parquet(f"{tables_dir('sf0.001')}/bronze.parquet")
+    return decode_readings(bronze, keep=["ingress_timestamp"]).withColumnRenamed("ingress_timestamp", "batch_ingress")
+
+
 def test_replayed_anomaly_batch_adds_no_rows(spark):
-    d = tables_dir("sf0.001")
     out = work_dir(spark, "anomalies")
     sink = Q.AnomalyBatches(out, series=["batch_ingress"], extra=["batch_ingress"])
-    batch = decode_readings(spark.read.parquet(f"{d}/bronze.parquet"), keep=["ingress_timestamp"]) \
-        .withColumnRenamed("ingress_timestamp", "batch_ingress")
-    sink(batch, 0)
-    first = read_path(spark, out).count()
-    sink(batch, 0)
-    assert read_path(spark, out).count() == first > 0
+    sink(_landed(spark), 0)
+    first = Q.read_anomalies(spark, out).count()
+    sink(_landed(spark), 0)
+    assert Q.read_anomalies(spark, out).count() == first == sink.counts[0] > 0
+
+
+def test_write_stopped_before_its_marker_is_written_again_once(spark):
+    out = work_dir(spark, "anomalies")
+    sink = Q.AnomalyBatches(out, series=["batch_ingress"], extra=["batch_ingress"])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        sink(_landed(spark), 0)
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert Q.read_anomalies(spark, out).count() == 0
+    sink(_landed(spark), 0)
+    assert Q.read_anomalies(spark, out).count() == sink.counts[0] > 0
+
+
+def test_new_checkpoint_loses_nothing(spark):
+    d, root = tables_dir("sf0.001"), work_dir(spark, "anomalies")
+    for k in (1, 2):
+        Q.start_bronze_anomalies(spark, f"{d}/bronze.parquet", f"{root}/out", f"{root}/checkpoint{k}", drain=True).awaitTermination()
+        count = Q.read_anomalies(spark, f"{root}/out").count()
+        assert count == k * (first := count if k == 1 else first)
+
+
+def test_resumed_ingest_keeps_old_rows_and_adds_each_record_once(spark):
+    d, root = tables_dir("sf0.001"), work_dir(spark, "ingest")
+    bronze, messages = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("bronze", "messages"))
+    keys = ["topic", "partition", "offset"]
+    bronze.write.parquet(f"{root}/bronze")
+    expected = bronze.count() + messages.join(bronze, keys, "left_anti").count()
+    for k in (1, 2):
+        records = Q.topic_stream(spark, f"{d}/messages.parquet")
+        Q.start_resumed_ingest(spark, records, f"{root}/bronze", f"{root}/checkpoint{k}", drain=True).awaitTermination()
+        assert spark.read.parquet(f"{root}/bronze").count() == expected
+    with pytest.raises(ValueError):
+        Q.start_ingest(spark, Q.topic_stream(spark, f"{d}/messages.parquet"), f"{root}/bronze", f"{root}/checkpoint3", drain=True)
+
+
+def test_gold_keeps_two_snapshots(spark):
+    out = work_dir(spark, "gold")
+    rows = gold(spark.read.parquet(f"{tables_dir('sf0.001')}/readings.parquet"))
+    sink = Q.GoldSnapshots(out)
+    for batch in range(4):
+        sink(rows.limit(batch + 1), batch)
+    assert len(committed_folders(spark, out)) == 2
+    assert Q.read_gold(spark, out).count() == 4
+
+
+def test_application_runs_until_one_query_ends(spark):
+    d, root = tables_dir("sf0.001"), work_dir(spark, "app")
+    before = {q.id for q in spark.streams.active}
+    ended = []
+    run = threading.Thread(target=lambda: ended.append(run_pipeline(spark, root, topic_path=f"{d}/messages.parquet", drain=False)))
+    run.start()
+    deadline = time.monotonic() + 120
+    counts = {}
+    while time.monotonic() < deadline and not (counts and all(counts.values())):
+        assert run.is_alive()
+        time.sleep(3)
+        if committed_folders(spark, f"{root}/anomalies") and committed_folders(spark, f"{root}/gold"):
+            counts = {r.table_name: r.row_count for r in table_counts(spark, Layout(root)).collect()}
+    assert len(counts) == 4 and all(counts.values())
+    own = [q for q in spark.streams.active if q.id not in before]
+    own[0].stop()
+    run.join(60)
+    assert ended and not any(q.isActive for q in own)
 
 
 def test_batch_without_anomalies_writes_nothing(spark):

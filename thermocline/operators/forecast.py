@@ -5,8 +5,8 @@ its latest reading) are fitted with an ordinary least-squares line in time,
 and the line is read off ``horizon_minutes`` after the latest reading.  The
 fit needs only five sums per device (n, Σx, Σy, Σxy, Σx²), which Spark
 combines map-side, so a device with a huge share of readings costs one
-partial row per task.  Readings outside the physically possible band, NULL
-and NaN are left out, so a dead or spiking sensor does not drag the trend.
+partial row per task.  Readings outside the physically possible band, exact
+zeros (a dead sensor), NULL and NaN are left out, so they do not drag the trend.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def temperature_forecast(
         & F.col("event_timestamp").isNotNull()
         & c.isNotNull()
         & ~F.isnan(c)
+        & (c != 0)
         & (c >= min_c)
         & (c <= max_c)
     ).select("chip_id", F.unix_micros("event_timestamp").alias("_t"), c.alias("_c"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ from ..operators.ingest import enrich_bronze
 from ..operators.rollup import gold
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
+from .folders import BatchFolders, committed_folders, remove_folder
 
 TABLE_TRIGGER_SECONDS = 5
 ANOMALY_TRIGGER_SECONDS = 10
@@ -62,13 +63,21 @@ def topic_stream(
 def require_streaming(df: DataFrame) -> DataFrame:
     """Refuse a static DataFrame where a streaming sink is expected."""
     if not df.isStreaming:
-        raise ValueError("DataFrame must be streaming")
+        raise ValueError("expected a stream, got a static DataFrame")
     return df
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, seconds: int = TABLE_TRIGGER_SECONDS,
                  drain: bool = False, fmt: str = DEFAULT_FORMAT, name: str | None = None) -> StreamingQuery:
-    """Append a stream to the table at ``path`` with exactly-once file commits."""
+    """Append a stream to the table at ``path`` with exactly-once file commits.
+
+    Readers of such a table see only what streams committed, so a table that
+    already holds rows from a batch job is refused; see
+    :func:`start_resumed_ingest` for appending to one.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path) and not path_exists(spark, f"{path}/_spark_metadata") and not read_path(spark, path, fmt=fmt).isEmpty():
+        raise ValueError(f"{path} holds rows of a batch job, which a stream's commits would hide")
     w = (
         require_streaming(df)
         .writeStream.format(fmt)
@@ -106,29 +115,28 @@ def start_decode(spark: SparkSession, bronze_path: str, silver_path: str, checkp
 class GoldSnapshots:
     """``foreachBatch`` sink for the complete-mode gold aggregate.
 
-    Every trigger delivers every window; each delivery is written as a new
-    snapshot ``<gold>/batch=<id>`` and the newest committed snapshot is the
-    gold table.  Readers never see a half-written table, a replayed trigger
-    rewrites nothing, and no earlier file is deleted.
+    Every trigger delivers every window as a new snapshot, and the newest
+    committed one is the gold table, so readers never see a half-written table.
+    Snapshots that this sink wrote before the last two are removed.
     """
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, checkpoint: str | None = None):
+        self.folders = BatchFolders(path, checkpoint)
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch={batch_id}"
-        spark = batch.sparkSession
-        if not table_exists(spark, target):
-            batch.select(*GOLD_COLUMNS).write.format(DEFAULT_FORMAT).mode("append").save(target)
+        if folder := self.folders.write(batch.select(*GOLD_COLUMNS), batch_id):
+            self.written.append(folder)
+        while len(self.written) > 2:
+            remove_folder(batch.sparkSession, self.written.pop(0))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed gold snapshot (see :class:`GoldSnapshots`)."""
-    table = read_path(spark, path.rstrip("/"))
-    latest = table.agg(F.max("batch")).collect()[0][0]
-    if latest is None:
-        return spark.createDataFrame([], table.drop("batch").schema).select(*GOLD_COLUMNS)
-    return table.where(F.col("batch") == latest).select(*GOLD_COLUMNS)
+    folders = committed_folders(spark, path)
+    if not folders:
+        return gold(spark.createDataFrame([], SILVER_SCHEMA)).select(*GOLD_COLUMNS)
+    return read_path(spark, folders[-1]).select(*GOLD_COLUMNS)
 
 
 def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
@@ -146,7 +154,7 @@ def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(TABLE_TRIGGER_SECONDS, drain))
-        .foreachBatch(GoldSnapshots(gold_path))
+        .foreachBatch(GoldSnapshots(gold_path, checkpoint))
         .start()
     )
 
@@ -176,39 +184,33 @@ class AnomalyBatches:
     """``foreachBatch`` sink of the anomaly stream.
 
     Flags each micro-batch alone (with ``series`` as extra series keys, e.g.
-    the ingest batch of each row) and appends the flagged rows to
-    ``<anomalies>/batch_id=<id>``.  A batch with no anomalies writes nothing;
-    a replayed batch id whose output is already committed writes nothing
-    again, so a restart never duplicates rows.
+    the ingest batch of each row) and writes the flagged rows to a folder of
+    their own.  A batch without anomalies leaves no rows; a replayed batch adds
+    none.  ``counts`` has the number of anomalies of each batch.
     """
 
-    def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = ()):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = (), checkpoint: str | None = None):
+        self.folders = BatchFolders(path, checkpoint)
         self.series = list(series)
         self.extra = list(extra)
+        self.counts: dict[int, int] = {}
 
     def flagged(self, batch: DataFrame) -> DataFrame:
         return flag_anomalies(batch, series=self.series + ["chip_id"], only_flagged=True, extra=self.extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}"
-        spark = batch.sparkSession
-        if table_exists(spark, target):
-            return
-        # Persisted so the emptiness check and the write share one run of
-        # the window pipeline; a micro-batch is bounded by its trigger.
-        rows = self.flagged(batch).persist()
-        try:
-            if not rows.isEmpty():
-                rows.write.format(DEFAULT_FORMAT).mode("append").save(target)
-        finally:
-            rows.unpersist()
+        seen = Observation()
+        if self.folders.write(self.flagged(batch).observe(seen, F.count(F.lit(1)).alias("anomalies")), batch_id):
+            self.counts[batch_id] = seen.get["anomalies"]
 
 
 def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], flag_schema(spark, extra)).select(*ANOMALY_COLUMNS, *extra)
-    return read_path(spark, path).select(*ANOMALY_COLUMNS, *extra)
+    """All committed anomalies (see :class:`AnomalyBatches`)."""
+    folders = committed_folders(spark, path)
+    schema = flag_schema(spark, extra)
+    if not folders:
+        return spark.createDataFrame([], schema).select(*ANOMALY_COLUMNS, *extra)
+    return spark.read.format(DEFAULT_FORMAT).schema(schema).load(folders).select(*ANOMALY_COLUMNS, *extra)
 
 
 def flag_schema(spark: SparkSession, extra: Sequence[str] = ()):
@@ -222,6 +224,7 @@ def start_anomalies(spark: SparkSession, source: DataFrame, anomalies_path: str,
                     sink: AnomalyBatches | None = None, drain: bool = False) -> StreamingQuery:
     """Run the anomaly sink over every micro-batch of ``source``."""
     sink = sink or AnomalyBatches(anomalies_path)
+    sink.folders.checkpoint = checkpoint
     return (
         require_streaming(source)
         .writeStream.option("checkpointLocation", checkpoint)
@@ -255,17 +258,26 @@ def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: s
                          topic: str | None = None, drain: bool = False) -> StreamingQuery:
     """Restart an ingest whose checkpoint is gone from what bronze holds.
 
-    Records whose (topic, partition, offset) bronze already holds are skipped
-    through a stream-static anti join with the landed keys, so records in the
-    overlap, and records bronze holds twice, are not landed again; every
-    other record is landed once.  (On Kafka, :func:`resume_offsets` gives the
-    per-partition starting offsets for the same restart.)
+    Every batch is held against the (topic, partition, offset) keys landed so
+    far and only new records are appended, as ordinary files beside the old
+    ones.  So readers see old and new rows, and neither an overlap nor a
+    replayed batch lands a record twice.  (On Kafka, :func:`resume_offsets`
+    gives the starting offsets for the same restart.)
     """
-    landed = read_path(spark, bronze_path).select("topic", "partition", "offset").distinct()
-    landed = landed.withColumn("_landed", F.lit(True))
-    fresh = require_streaming(records).join(landed, ["topic", "partition", "offset"], "left_outer")
-    fresh = fresh.where(F.col("_landed").isNull()).drop("_landed")
-    return start_append(enrich_bronze(fresh, topic), bronze_path, checkpoint, drain=drain)
+    keys = ["topic", "partition", "offset"]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed = read_path(batch.sparkSession, bronze_path, BRONZE_SCHEMA).select(*keys)
+        fresh = batch.dropDuplicates(keys).join(landed, keys, "left_anti").select(batch.columns)
+        enrich_bronze(fresh, topic).write.format(DEFAULT_FORMAT).mode("append").save(bronze_path)
+
+    return (
+        require_streaming(records)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**_trigger(TABLE_TRIGGER_SECONDS, drain))
+        .foreachBatch(land)
+        .start()
+    )
 
 
 def resume_offsets(spark: SparkSession, bronze_path: str) -> str:
