@@ -34,7 +34,7 @@ def test_parser_and_decoding():
     page = Page("<div>a<p>b<i>c</i><p>d</div>e<ul><li>f<li>g</ul><p title='>'>h</p><script>x")
     assert [("".join(t), page.tag[n]) for n, t, _ in page.runs] == [
         ("a", "div"), ("bc", "p"), ("d", "p"), ("e", "#page"), ("f", "li"), ("g", "li"), ("h", "p")]
-    assert decode([-1, 0, 1, 1, 0], np.array([0.0, -5, 0.3, -5, 5])) == [False, False, False, False, True]
+    assert decode([-1, 0, 1, 1, 0], np.array([-1.0, -5, 0.3, -5, 5])) == [False, False, False, False, True]
 
 
 def test_odd_rows(spark):
