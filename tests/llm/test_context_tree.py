@@ -48,11 +48,12 @@ def sequential_cost(train, text):
     return run(text, False)
 
 
-def test_tree_equals_sequential_weighting(spark):
+@pytest.mark.parametrize("held_grams", [1 << 20, 4, 0])
+def test_tree_equals_sequential_weighting(spark, held_grams):
     texts = ["abc abd", "Abc  abc", "b", None]
     train = [(i, t, 0) for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
     other = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 7 == 2)
-    got = {r.doc_id: r for r in score_documents(spark.createDataFrame([*train, (other, "abd b", 0)], SCHEMA)).collect()}
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame([*train, (other, "abd b", 0)], SCHEMA), held_grams).collect()}
     expected = sequential_cost([b" ".join(_words((t or "").encode())) for _, t, _ in train], b"abd b")
     assert got[other].held_out and isclose(got[other].score, expected, rel_tol=1e-5)
 
