@@ -4,7 +4,9 @@ from datetime import datetime, timedelta, timezone
 
 from thermocline.operators.devices import upsert_latest_state
 from thermocline.operators.rollup import gold, touched_window_averages
+from thermocline.plans.rollup_jobs import upsert_gold
 from thermocline.schemas import SILVER_SCHEMA
+from thermocline.streaming.queries import GoldSnapshots, read_gold
 
 T0 = datetime(2026, 3, 1, 12, 0, tzinfo=timezone.utc)
 
@@ -35,3 +37,14 @@ def test_gold_upsert_recomputes_only_touched_windows(spark):
     assert start.replace(tzinfo=timezone.utc) == T0 + timedelta(minutes=5) and avg_c == 24.0
     full = {r.start: r.avg_c for r in gold(old.unionByName(new)).collect()}
     assert full[start] == avg_c
+
+
+def test_readers_get_one_current_gold_table(spark, tmp_path):
+    old = _df(spark, [(0, "a", 1010.0, 20.0), (6, "a", 1010.0, 22.0), (11, "a", 1010.0, 24.0)])
+    snapshots = GoldSnapshots(str(tmp_path / "gold"))
+    snapshots(gold(old), 0)
+    for version, celsius in [(1, 26.0), (2, 30.0), (2, 99.0)]:      # the last is a replay
+        upsert_gold(snapshots, touched_window_averages(old, _df(spark, [(7, "b", 1012.0, celsius)])), version)
+    got = sorted((r.start, r.avg_c) for r in read_gold(spark, snapshots.folders.path).collect())
+    assert [c for _, c in got] == [20.0, 26.0, 24.0]
+    assert len(list((tmp_path / "gold").glob("run=*/batch=*/attempt=*"))) == 2

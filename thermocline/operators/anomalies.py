@@ -59,6 +59,11 @@ RULES = [
 ]
 
 
+#: What the rules and the order of a series depend on.  Readings that are equal
+#: in these are flagged alike, so counts and rates never read the location.
+MEASURES = ["event_timestamp", "chip_id", "altitude", "pressure", "temperature"]
+
+
 def fill0(c: Column) -> Column:
     """NULL or NaN -> 0.0."""
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
@@ -91,18 +96,19 @@ def with_temperatures(df: DataFrame) -> DataFrame:
     )
 
 
-def series_order() -> list[Column]:
+def series_order(columns: Sequence[str] = tuple(MEASURES)) -> list[Column]:
     """Event time, then temp_c, pressure, altitude, temp_f, then the location
-    fields, all ascending with NULL first and NaN above every number."""
+    fields among ``columns``, all ascending with NULL first and NaN above every
+    number."""
     return [F.col(c) for c in ["event_timestamp", "temp_c", "pressure", "altitude", "temp_f"]] + [
-        F.col(c) for c in LOCATION_FIELDS
+        F.col(c) for c in LOCATION_FIELDS if c in columns
     ]
 
 
 def distinct_with_previous(
     readings: DataFrame,
     series: Sequence[str] = ("chip_id",),
-    columns: Sequence[str] = tuple(SILVER_COLUMNS),
+    columns: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
     """Distinct readings with ``_copies`` and the previous distinct reading's
     ``prev_temp_c``/``prev_pressure`` in the series (``has_prev``)."""
@@ -111,7 +117,7 @@ def distinct_with_previous(
     return with_previous(
         distinct,
         series,
-        series_order(),
+        series_order(cols),
         ["temp_c", "pressure"],
         sub_bucket=number_sub_bucket("temp_c"),
     )
@@ -120,7 +126,7 @@ def distinct_with_previous(
 def weighted_flags(
     readings: DataFrame,
     series: Sequence[str] = ("chip_id",),
-    columns: Sequence[str] = tuple(SILVER_COLUMNS),
+    columns: Sequence[str] = tuple(MEASURES),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Flagged row variants with a ``_weight`` (the number of input rows each

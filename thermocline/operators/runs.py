@@ -8,12 +8,12 @@ large group of copies is ever sorted by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_MINUTE, seconds_between
-from ..schemas import LOCATION_FIELDS, SILVER_COLUMNS
-from .anomalies import distinct_flags, series_order, with_temperatures
+from ..schemas import LOCATION_FIELDS
+from .anomalies import MEASURES, distinct_flags, series_order, with_temperatures
 from .series import COPIES, collapse_copies, with_previous, with_run_start
 
 
@@ -62,7 +62,7 @@ def anomaly_episodes(readings: DataFrame) -> DataFrame:
 def dead_sensor_runs(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     """Stretches of at least ``min_readings`` consecutive readings of a device
     whose Celsius value is exactly 0 (NULL and NaN are not 0)."""
-    d = with_temperatures(collapse_copies(_known(readings), SILVER_COLUMNS))
+    d = with_temperatures(collapse_copies(_known(readings), MEASURES))
     zero = F.coalesce(F.col("temp_c") == 0, F.lit(False))
     runs = _runs(d, series_order(), zero, zero)
     return (
@@ -96,9 +96,8 @@ def device_gaps(readings: DataFrame, max_silence_minutes: int = 30) -> DataFrame
 def location_history(readings: DataFrame) -> DataFrame:
     """One interval per unbroken stretch of identical location fields.
 
-    ``valid_to`` is the next interval's ``valid_from``.  Intervals are far
-    fewer than readings (one per move), so the final ``lead`` over a device's
-    intervals is a small window.
+    ``valid_to`` is the next interval's ``valid_from``.  A device whose location
+    flips often has many intervals, so they are put in order by time bucket too.
     """
     located = _known(readings).where(
         F.greatest(*[F.col(c).isNotNull() for c in LOCATION_FIELDS])
@@ -114,11 +113,15 @@ def location_history(readings: DataFrame) -> DataFrame:
         F.min("event_timestamp").alias("valid_from"),
         F.sum(COPIES).cast("bigint").alias("readings"),
     )
-    w = Window.partitionBy("chip_id").orderBy("run_key")
-    return intervals.select(
+    ended = (
+        with_previous(intervals, ["chip_id"], [F.col("valid_from"), F.col("run_key")], ["run_key"], time_col="valid_from")
+        .where("has_prev")
+        .select("chip_id", F.col("prev_run_key").alias("run_key"), F.col("valid_from").alias("valid_to"))
+    )
+    return intervals.join(ended, ["chip_id", "run_key"], "left").select(
         "chip_id",
         *[F.col(f"run_key._o{i + 1}").alias(c) for i, c in enumerate(LOCATION_FIELDS)],
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        "valid_to",
         "readings",
     )

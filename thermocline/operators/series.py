@@ -56,25 +56,17 @@ def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count of 0 vanish).
 
-    Rows repeated at most ``chunk`` times explode in place.  Larger counts are
-    first cut into chunks that are spread over tasks, so one huge group of
-    copies is generated by many tasks, never by one.
+    Counts are cut into chunks that are dealt over tasks before they are
+    repeated, so many tasks generate a huge group of copies, never one.
     """
-    n = F.col(count_col)
-    small = (
-        df.where((n >= 1) & (n <= chunk))
-        .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), n.cast("bigint"))))
-        .drop("_i")
-    )
-    big = (
-        df.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), ((n - 1) / chunk).cast("bigint"))))
-        .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk))
-        .repartition("_chunk")
-        .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))))
-        .drop("_i", "_chunk", "_size")
+    n, size = F.col(count_col).cast("bigint"), F.lit(chunk).cast("bigint")
+    return (
+        df.where(n >= 1)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / size))))
+        .repartition(*df.columns, "_chunk")
+        .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(size, n - F.col("_chunk") * size))))
+        .drop("_i", "_chunk")
     )
-    return small.unionByName(big)
 
 
 def _bucket_columns(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import rollup as R
 from ..operators.decode import decode_readings
 from ..schemas import GOLD_COLUMNS
+from ..streaming.queries import GoldSnapshots, read_gold
 from . import _io
 
 
@@ -50,20 +51,16 @@ def gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     readings = _io.readings(spark, tables_dir)
     new = decode_readings(_io.bronze(spark, tables_dir))
-    gold_path = _io.work_dir(spark, "gold")
-    _io.write_table(R.gold(readings), gold_path, mode="overwrite")
-    changed = R.touched_window_averages(readings, new)
-    upsert_gold(spark, gold_path, changed)
-    return changed.select(*GOLD_COLUMNS)
+    snapshots = GoldSnapshots(_io.work_dir(spark, "gold"))
+    snapshots(R.gold(readings), 0)
+    changed = _io.written(spark, R.touched_window_averages(readings, new).select(*GOLD_COLUMNS), "changed_windows")
+    upsert_gold(snapshots, changed, 1)
+    return changed
 
 
-def upsert_gold(spark: SparkSession, gold_path: str, changed: DataFrame) -> str:
+def upsert_gold(snapshots: GoldSnapshots, changed: DataFrame, version: int) -> None:
     """Replace the gold rows whose ``start`` appears in ``changed``; keep the
-    rest.  The result is written as a new version beside the old one and the
-    path of the new version is returned (files are never rewritten in place,
-    so readers of the old version are not disturbed)."""
-    old = _io.read_path(spark, gold_path)
-    kept = old.join(changed.select("start"), "start", "left_anti")
-    target = gold_path.rstrip("/") + "_v2"
-    _io.write_table(kept.unionByName(changed.select(*GOLD_COLUMNS)).select(*GOLD_COLUMNS), target, mode="overwrite")
-    return target
+    rest.  Readers get the old table until the new ``version`` is complete, and
+    a version that is complete is not written again."""
+    kept = read_gold(changed.sparkSession, snapshots.folders.path).join(changed.select("start"), "start", "left_anti")
+    snapshots(kept.unionByName(changed), version)
