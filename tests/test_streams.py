@@ -137,3 +137,13 @@ def test_batch_without_anomalies_writes_nothing(spark):
 def test_static_input_is_refused(spark):
     with pytest.raises(ValueError):
         Q.require_streaming(spark.range(1))
+
+
+def test_application_writes_tables_in_another_format(spark, data_root, tmp_path):
+    topic = f"{data_root}/sf0.001/messages.parquet"
+    counts = {}
+    for fmt in ("parquet", "orc"):
+        lay = run_pipeline(spark, str(tmp_path / fmt), topic_path=topic, fmt=fmt)
+        counts[fmt] = {r.table_name: r.row_count for r in table_counts(spark, lay).collect()}
+    assert counts["orc"] == counts["parquet"] and all(counts["orc"].values())
+    assert list((tmp_path / "orc" / "silver").glob("*.orc")) and not list((tmp_path / "orc").rglob("*.parquet"))

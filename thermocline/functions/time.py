@@ -47,10 +47,6 @@ def floor_to(ts: Column | str, step_micros: int) -> Column:
     )
 
 
-def window_start(ts: Column | str, minutes: int = WINDOW_MINUTES) -> Column:
-    return floor_to(ts, minutes * MICROS_PER_MINUTE)
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two instants in (fractional) seconds."""
     return (micros(later) - micros(earlier)) / float(MICROS_PER_SECOND)

@@ -31,7 +31,6 @@ from ..schemas import (
     LOCATION_FIELDS,
     LOCATION_SCHEMA,
     READING_SCHEMA,
-    SILVER_COLUMNS,
 )
 
 # Validation outcomes, in the order the checks run; the first failure wins.
@@ -177,7 +176,3 @@ def split_quarantine(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
         "partition", "offset", "ingress_timestamp", "payload", "reason"
     )
     return good, bad
-
-
-def silver_only(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)

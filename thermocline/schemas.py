@@ -120,7 +120,3 @@ ANOMALY_EXTRA_COLUMNS = [
 ANOMALY_COLUMNS = SILVER_COLUMNS + ANOMALY_EXTRA_COLUMNS
 
 GOLD_COLUMNS = ["start", "end", "avg_c", "avg_f", "avg_altitude", "avg_pressure"]
-
-# Series order of a device's readings: by event time, then by the measured
-# values so that readings sharing an event time still have a fixed order.
-SERIES_ORDER = ["event_timestamp", "temp_c", "pressure", "altitude", "temp_f"]

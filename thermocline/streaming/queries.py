@@ -98,18 +98,18 @@ def create_table(spark: SparkSession, path: str, schema, fmt: str = DEFAULT_FORM
 
 
 def start_ingest(spark: SparkSession, records: DataFrame, bronze_path: str, checkpoint: str,
-                 topic: str | None = None, drain: bool = False) -> StreamingQuery:
+                 topic: str | None = None, drain: bool = False, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Topic stream -> bronze table."""
     return start_append(enrich_bronze(require_streaming(records), topic), bronze_path, checkpoint,
-                        drain=drain, name=None)
+                        drain=drain, fmt=fmt)
 
 
 def start_decode(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
-                 drain: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 drain: bool = False, max_files_per_trigger: int | None = None,
+                 fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Tail bronze, decode each row, append to silver."""
-    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA,
-                         max_files_per_trigger=max_files_per_trigger)
-    return start_append(decode_readings(bronze), silver_path, checkpoint, drain=drain)
+    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA, fmt, max_files_per_trigger)
+    return start_append(decode_readings(bronze), silver_path, checkpoint, drain=drain, fmt=fmt)
 
 
 class GoldSnapshots:
@@ -120,8 +120,8 @@ class GoldSnapshots:
     Snapshots that this sink wrote before the last two are removed.
     """
 
-    def __init__(self, path: str, checkpoint: str | None = None):
-        self.folders = BatchFolders(path, checkpoint)
+    def __init__(self, path: str, checkpoint: str | None = None, fmt: str = DEFAULT_FORMAT):
+        self.folders = BatchFolders(path, checkpoint, fmt)
         self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,30 +131,30 @@ class GoldSnapshots:
             remove_folder(batch.sparkSession, self.written.pop(0))
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
+def read_gold(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """The newest committed gold snapshot (see :class:`GoldSnapshots`)."""
     folders = committed_folders(spark, path)
     if not folders:
         return gold(spark.createDataFrame([], SILVER_SCHEMA)).select(*GOLD_COLUMNS)
-    return read_path(spark, folders[-1]).select(*GOLD_COLUMNS)
+    return read_path(spark, folders[-1], fmt=fmt).select(*GOLD_COLUMNS)
 
 
 def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
-               drain: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+               drain: bool = False, max_files_per_trigger: int | None = None,
+               fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Running window averages over the silver stream.
 
     No watermark: a late reading revises its window at any time, so the
     aggregation state keeps every window (the checkpoint holds it across a
     restart) and every trigger republishes all of them.
     """
-    silver = stream_path(spark, _tail_pattern(silver_path), SILVER_SCHEMA,
-                         max_files_per_trigger=max_files_per_trigger)
+    silver = stream_path(spark, _tail_pattern(silver_path), SILVER_SCHEMA, fmt, max_files_per_trigger)
     return (
         gold(silver)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(TABLE_TRIGGER_SECONDS, drain))
-        .foreachBatch(GoldSnapshots(gold_path, checkpoint))
+        .foreachBatch(GoldSnapshots(gold_path, checkpoint, fmt))
         .start()
     )
 
@@ -189,8 +189,9 @@ class AnomalyBatches:
     none.  ``counts`` has the number of anomalies of each batch.
     """
 
-    def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = (), checkpoint: str | None = None):
-        self.folders = BatchFolders(path, checkpoint)
+    def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = (), checkpoint: str | None = None,
+                 fmt: str = DEFAULT_FORMAT):
+        self.folders = BatchFolders(path, checkpoint, fmt)
         self.series = list(series)
         self.extra = list(extra)
         self.counts: dict[int, int] = {}
@@ -204,13 +205,13 @@ class AnomalyBatches:
             self.counts[batch_id] = seen.get["anomalies"]
 
 
-def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
+def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """All committed anomalies (see :class:`AnomalyBatches`)."""
     folders = committed_folders(spark, path)
     schema = flag_schema(spark, extra)
     if not folders:
         return spark.createDataFrame([], schema).select(*ANOMALY_COLUMNS, *extra)
-    return spark.read.format(DEFAULT_FORMAT).schema(schema).load(folders).select(*ANOMALY_COLUMNS, *extra)
+    return spark.read.format(fmt).schema(schema).load(folders).select(*ANOMALY_COLUMNS, *extra)
 
 
 def flag_schema(spark: SparkSession, extra: Sequence[str] = ()):
@@ -255,7 +256,7 @@ def start_bronze_anomalies(spark: SparkSession, bronze_path: str, anomalies_path
 
 
 def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: str, checkpoint: str,
-                         topic: str | None = None, drain: bool = False) -> StreamingQuery:
+                         topic: str | None = None, drain: bool = False, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Restart an ingest whose checkpoint is gone from what bronze holds.
 
     Every batch is held against the (topic, partition, offset) keys landed so
@@ -267,9 +268,9 @@ def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: s
     keys = ["topic", "partition", "offset"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        landed = read_path(batch.sparkSession, bronze_path, BRONZE_SCHEMA).select(*keys)
+        landed = read_path(batch.sparkSession, bronze_path, BRONZE_SCHEMA, fmt).select(*keys)
         fresh = batch.dropDuplicates(keys).join(landed, keys, "left_anti").select(batch.columns)
-        enrich_bronze(fresh, topic).write.format(DEFAULT_FORMAT).mode("append").save(bronze_path)
+        enrich_bronze(fresh, topic).write.format(fmt).mode("append").save(bronze_path)
 
     return (
         require_streaming(records)
@@ -280,13 +281,13 @@ def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: s
     )
 
 
-def resume_offsets(spark: SparkSession, bronze_path: str) -> str:
+def resume_offsets(spark: SparkSession, bronze_path: str, fmt: str = DEFAULT_FORMAT) -> str:
     """Kafka ``startingOffsets`` JSON resuming after the greatest landed
     offset of every partition (one small row per partition)."""
     import json
 
     rows = (
-        read_path(spark, bronze_path)
+        read_path(spark, bronze_path, fmt=fmt)
         .groupBy("topic", "partition")
         .agg(F.max("offset").alias("o"))
         .collect()
