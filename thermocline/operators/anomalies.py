@@ -89,6 +89,19 @@ def rule_columns(
     }
 
 
+def with_rules(rows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Fill the measures of rows that have their change rates, and add the eight
+    rules and ``is_anomaly``."""
+    filled = rows.withColumns({c: fill0(F.col(c)) for c in ["altitude", "pressure", "temp_c", "temp_f"]})
+    rules = rule_columns(
+        F.col("temp_c"), F.col("pressure"), F.col("temp_change_rate"), F.col("pressure_change_rate"), thresholds
+    )
+    any_rule = F.lit(False)
+    for name in RULES:
+        any_rule = any_rule | rules[name]
+    return filled.withColumns(rules).withColumn("is_anomaly", any_rule)
+
+
 def with_temperatures(df: DataFrame) -> DataFrame:
     """Celsius and Fahrenheit as sent: the two temperature elements."""
     return df.withColumns(
@@ -154,26 +167,8 @@ def weighted_flags(
         variant(temp_c, temp_c - temp_c, pressure - pressure, F.col(COPIES) - 1, False),
     )
     base = [c for c in dict.fromkeys(list(columns) + list(series))]
-    rows = (
-        d.select(*base, "temp_c", "temp_f", F.inline(variants))
-        .where(F.col("_weight") > 0)
-        .withColumns(
-            {
-                "altitude": fill0(F.col("altitude")),
-                "pressure": fill0(F.col("pressure")),
-                "temp_c": fill0(F.col("temp_c")),
-                "temp_f": fill0(F.col("temp_f")),
-            }
-        )
-    )
-    rules = rule_columns(
-        F.col("temp_c"), F.col("pressure"), F.col("temp_change_rate"), F.col("pressure_change_rate"),
-        thresholds,
-    )
-    any_rule = F.lit(False)
-    for name in RULES:
-        any_rule = any_rule | rules[name]
-    return rows.withColumns(rules).withColumn("is_anomaly", any_rule)
+    rows = d.select(*base, "temp_c", "temp_f", F.inline(variants)).where(F.col("_weight") > 0)
+    return with_rules(rows, thresholds)
 
 
 def flag_anomalies(

@@ -75,10 +75,14 @@ def first_landed(bronze: DataFrame) -> DataFrame:
 
 
 def message_retries(messages: DataFrame) -> DataFrame:
-    """Values held by at least two records, compared byte for byte."""
+    """Values held by at least two records.
+
+    Equal length and SHA-256 stand for equal bytes, so whole messages are never
+    shuffled.
+    """
     per = (
         messages.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.length("value").alias("_bytes"), F.sha2("value", 256).alias("_digest"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(F.struct("partition", "offset")).alias("_first"),

@@ -34,11 +34,14 @@ def temperature_forecast(
         & (c >= min_c)
         & (c <= max_c)
     ).select("chip_id", F.unix_micros("event_timestamp").alias("_t"), c.alias("_c"))
+    # Joined on device and hour: a busy device's readings are spread over its
+    # hours, and only its latest ones find a partner.
+    span = int(lookback_hours * MICROS_PER_HOUR)
+    hour = lambda t: F.floor(t / F.lit(MICROS_PER_HOUR))
     latest = usable.groupBy("chip_id").agg(F.max("_t").alias("_last"))
-    # One row per device: joined back on the device key (AQE broadcasts it
-    # when it is small, and shuffles both sides otherwise).
-    recent = usable.join(latest, "chip_id").where(
-        F.col("_t") >= F.col("_last") - F.lit(int(lookback_hours * MICROS_PER_HOUR))
+    hours = latest.withColumn("_hour", F.explode(F.sequence(hour(F.col("_last") - span), hour(F.col("_last")))))
+    recent = usable.withColumn("_hour", hour(F.col("_t"))).join(hours, ["chip_id", "_hour"]).where(
+        F.col("_t") >= F.col("_last") - span
     )
     x = (F.col("_t") - F.col("_last")) / float(MICROS_PER_HOUR)
     y = F.col("_c")

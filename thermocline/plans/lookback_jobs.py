@@ -4,26 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.decode import decode_readings
-from ..operators.lookback import lookback_flags
-from ..sources.tables import append_if_any
+from ..sources.tables import table_path
+from ..streaming import queries as Q
 from ..work import work_dir
-from ..sources.tables import read_path
-from . import _io
-
-
-def landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded landed rows with their topic position and ingest batch."""
-    return decode_readings(_io.bronze(spark, tables_dir), keep=["partition", "offset", "ingress_timestamp"]
-                           ).withColumnRenamed("ingress_timestamp", "batch_ingress")
 
 
 def anomaly_stream_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every landed batch against the readings and all earlier batches
-    (six-hour lookback) and append the flagged rows to an anomalies table;
-    returns the appended rows."""
-    flagged = lookback_flags(_io.readings(spark, tables_dir), landed_batches(spark, tables_dir))
-    target = work_dir(spark, "anomalies")
-    if append_if_any(flagged.where("is_anomaly"), target):
-        return read_path(spark, target)
-    return flagged.where("is_anomaly")
+    (six-hour lookback), as a stream over bronze; returns the flagged rows."""
+    root = work_dir(spark, "anomalies")
+    bronze, silver = table_path(tables_dir, "bronze"), table_path(tables_dir, "readings")
+    sink = Q.LookbackBatches(f"{root}/anomalies", silver, bronze)
+    Q.start_bronze_anomalies(spark, bronze, f"{root}/anomalies", f"{root}/_checkpoint", drain=True,
+                             sink=sink).awaitTermination()
+    return Q.read_anomalies(spark, f"{root}/anomalies", extra=["batch_ingress"])

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.anomalies import flag_anomalies
 from ..operators.decode import decode_readings
 from ..operators.ingest import enrich_bronze
+from ..operators.lookback import lookback_flags
 from ..operators.rollup import gold
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
@@ -205,6 +206,27 @@ class AnomalyBatches:
             self.counts[batch_id] = seen.get["anomalies"]
 
 
+class LookbackBatches(AnomalyBatches):
+    """Anomaly sink whose differences cross batch edges.
+
+    A micro-batch is flagged against the silver table and the bronze rows that
+    landed before it (see :mod:`thermocline.operators.lookback`).
+    """
+
+    def __init__(self, path: str, silver_path: str, bronze_path: str, checkpoint: str | None = None,
+                 fmt: str = DEFAULT_FORMAT):
+        super().__init__(path, extra=["batch_ingress"], checkpoint=checkpoint, fmt=fmt)
+        self.silver_path, self.bronze_path = silver_path, bronze_path
+
+    def flagged(self, batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        landed = read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.folders.fmt)
+        start = batch.agg(F.min("batch_ingress")).first()[0]
+        earlier = decode_readings(landed.where(F.col("ingress_timestamp") < F.lit(start)))
+        history = read_path(spark, self.silver_path, SILVER_SCHEMA, self.folders.fmt).unionByName(earlier)
+        return lookback_flags(history, batch).where("is_anomaly")
+
+
 def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """All committed anomalies (see :class:`AnomalyBatches`)."""
     folders = committed_folders(spark, path)
@@ -235,13 +257,10 @@ def start_anomalies(spark: SparkSession, source: DataFrame, anomalies_path: str,
     )
 
 
-def bronze_stream_with_batches(spark: SparkSession, bronze_path: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded bronze rows with ``batch_ingress``: the ingest batch they
-    landed in, which the anomaly stream uses as the unit of detection."""
-    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA,
-                         max_files_per_trigger=max_files_per_trigger)
-    return decode_readings(bronze, keep=["ingress_timestamp"]).withColumnRenamed(
+def landed_batches(bronze: DataFrame) -> DataFrame:
+    """Decoded bronze rows with their topic position and ``batch_ingress``: the
+    ingest batch they landed in, which anomaly detection uses as its unit."""
+    return decode_readings(bronze, keep=["partition", "offset", "ingress_timestamp"]).withColumnRenamed(
         "ingress_timestamp", "batch_ingress"
     )
 
@@ -249,10 +268,12 @@ def bronze_stream_with_batches(spark: SparkSession, bronze_path: str,
 def start_bronze_anomalies(spark: SparkSession, bronze_path: str, anomalies_path: str, checkpoint: str,
                            drain: bool = False, sink: AnomalyBatches | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Anomaly stream over bronze: each ingest batch is flagged alone."""
+    """Anomaly stream over bronze: each ingest batch is flagged alone, unless
+    ``sink`` is a :class:`LookbackBatches`."""
     sink = sink or AnomalyBatches(anomalies_path, series=["batch_ingress"], extra=["batch_ingress"])
-    source = bronze_stream_with_batches(spark, bronze_path, max_files_per_trigger)
-    return start_anomalies(spark, source, anomalies_path, checkpoint, sink=sink, drain=drain)
+    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA,
+                         max_files_per_trigger=max_files_per_trigger)
+    return start_anomalies(spark, landed_batches(bronze), anomalies_path, checkpoint, sink=sink, drain=drain)
 
 
 def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: str, checkpoint: str,
