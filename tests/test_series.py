@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from thermocline.operators.series import expand_copies, with_last_before, with_previous, with_run_start
+from thermocline.operators.series import expand_copies, with_previous, with_run_start
 
 
 def _random_series(spark, n=600, seed=7):
@@ -43,29 +43,22 @@ def test_previous_matches_brute_force(spark):
             assert got[r[0]] == want
 
 
-def test_run_start_and_last_before_match_brute_force(spark):
+def test_run_start_matches_brute_force(spark):
     df, rows = _random_series(spark, seed=11)
     order = [F.col("ts"), F.col("v"), F.col("id")]
     start = F.col("id") % 5 == 0
-    data = F.col("id") % 3 == 0
     got_run = {r.id: r.run_key for r in with_run_start(df, ["chip"], order, start, time_col="ts",
                                                          bucket_minutes=13).collect()}
-    got_last = {r.id: r.last_before for r in with_last_before(
-        df, ["chip"], order, data, F.struct("ts", "v", "id"), time_col="ts", bucket_minutes=13).collect()}
     by_chip = {}
     for r in rows:
         by_chip.setdefault(r[1], []).append(r)
     for series in by_chip.values():
         series.sort(key=_sort_key)
         last_start = None
-        last_data = None
         for r in series:
             if r[0] % 5 == 0:
                 last_start = r[0]
             assert (got_run[r[0]]["_o2"] if got_run[r[0]] is not None else None) == last_start
-            assert (got_last[r[0]]["id"] if got_last[r[0]] is not None else None) == last_data
-            if r[0] % 3 == 0:
-                last_data = r[0]
 
 
 def test_expand_copies_splits_large_groups(spark):

@@ -10,7 +10,7 @@ from thermocline.operators.decode import decode_readings
 from thermocline.operators.ingest import enrich_bronze
 from thermocline.operators.rollup import gold
 from thermocline.plans import stream_jobs
-from thermocline.schemas import SILVER_COLUMNS
+from thermocline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from thermocline.streaming import queries as Q
 from thermocline.streaming.folders import committed_folders
 from thermocline.streaming.pipeline import Layout, run_pipeline, table_counts
@@ -147,3 +147,16 @@ def test_application_writes_tables_in_another_format(spark, data_root, tmp_path)
         counts[fmt] = {r.table_name: r.row_count for r in table_counts(spark, lay).collect()}
     assert counts["orc"] == counts["parquet"] and all(counts["orc"].values())
     assert list((tmp_path / "orc" / "silver").glob("*.orc")) and not list((tmp_path / "orc").rglob("*.parquet"))
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+    """10:02 comes a second time after 10:30 has moved the watermark to 10:20."""
+    silver, out = str(tmp_path / "silver"), str(tmp_path / "gold")
+    for wave in ([("10:02", 20.0), ("10:30", 21.0)], [("10:02", 90.0), ("10:31", 23.0), ("11:00", 20.0)]):
+        rows = spark.createDataFrame([(f"2026-03-05 {t}:00", [c, None]) for t, c in wave], "t string, temperature array<double>")
+        spark.createDataFrame([], SILVER_SCHEMA).unionByName(
+            rows.select(F.to_timestamp("t").alias("event_timestamp"), "temperature"), allowMissingColumns=True
+        ).write.mode("append").parquet(silver)
+        Q.start_watermarked_gold(spark, silver, out, str(tmp_path / "checkpoint"), drain=True).awaitTermination()
+    got = {(r.start.hour, r.start.minute): r.avg_c for r in spark.read.parquet(out).collect()}
+    assert got == {(10, 0): 20.0, (10, 30): 22.0}

@@ -182,39 +182,3 @@ def _sort_exprs(order: Sequence[Column]) -> list[Column]:
     """The plain expressions of ascending sort orders (struct comparison
     orders NULL first and NaN last, matching ``asc`` sorting)."""
     return list(order)
-
-
-def with_last_before(
-    df: DataFrame,
-    series: Sequence[str],
-    order: Sequence[Column],
-    is_data: Column,
-    value: Column,
-    *,
-    time_col: str = "event_timestamp",
-    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-    sub_bucket: Column | None = None,
-    out: str = "last_before",
-) -> DataFrame:
-    """Add ``out``: ``value`` of the latest row strictly before this one in
-    its series for which ``is_data`` holds (an as-of lookup); NULL if none.
-
-    ``value`` must be a struct whose field order follows ``order``, so the
-    greatest struct of a bucket is its last data row.
-    """
-    keyed = _bucket_columns(df, series, time_col, bucket_minutes, sub_bucket)
-    part = [SERIES_KEY, BUCKET, SUB_BUCKET]
-    keyed = keyed.withColumn("_data_value", F.when(is_data, value))
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = keyed.withColumn("_in_bucket", F.last("_data_value", ignorenulls=True).over(w))
-    summary = keyed.groupBy(*part).agg(F.max("_data_value").alias("_bucket_last"))
-    w_prev = (
-        Window.partitionBy(SERIES_KEY)
-        .orderBy(BUCKET, SUB_BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = summary.select(*part, F.last("_bucket_last", ignorenulls=True).over(w_prev).alias("_carry"))
-    joined = inner.join(carry, part, "left")
-    return joined.withColumn(out, F.coalesce(F.col("_in_bucket"), F.col("_carry"))).drop(
-        "_data_value", "_in_bucket", "_carry", *part
-    )

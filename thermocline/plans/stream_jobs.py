@@ -54,17 +54,6 @@ def gold_stream_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.read_gold(spark, f"{root}/gold")
 
 
-def gold_stream_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window averages emitted once per closed window under a 10-minute
-    event-time watermark; rows behind the watermark are dropped.  Readings
-    are streamed in arrival order (the order of the table) and the last
-    window still open when the input ends is not emitted."""
-    root = work_dir(spark, "gold_wm")
-    Q.start_watermarked_gold(spark, table_path(tables_dir, "readings"), f"{root}/gold",
-                             f"{root}/_checkpoint", drain=True).awaitTermination()
-    return read_path(spark, f"{root}/gold")
-
-
 def anomaly_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly stream over bronze: each ingest batch flagged alone,
     flagged rows appended with the batch's ingress time."""
