@@ -8,22 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..work import work_dir
+from ..work import written
+
+__all__ = ["row_key", "stream", "table", "written"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared work folder.  It is computed once and
-    survives a lost executor, since every executor can read the files."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def row_key(*columns: Column | str) -> Column:
     """64-bit identity of a row by its values.  NULL ids and ids that occur
     with several texts stay apart; equal rows share a key and hence a result."""
