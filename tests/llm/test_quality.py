@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -48,5 +49,28 @@ def test_clean_cuts_boilerplate_lines_only(spark):
     assert 100 not in got and 300 not in got
 
 
+def plain_boilerplate(rows, limit):
+    """Lines, as compared, in more than ``limit`` different texts of a host."""
+    even = lambda line: SPACE.sub(" ", re.sub("[0-9]+", "0", line.lower())).strip(" ")
+    texts = {(host, text) for _, text, host in rows}
+    count = Counter((host, line) for host, text in texts for line in {even(x) for x in text.split("\n") if SPACE.sub("", x)})
+    return {key for key, n in count.items() if n > limit}
+
+
+def test_boilerplate_does_not_depend_on_how_often_pages_are_stored(spark):
+    rng = random.Random(7)
+    menus = [f"Menu {i} of\tthe  SHOP" for i in range(6)] + ["Imprint", "Terms of use apply"]
+    words = lambda: " ".join(rng.choices(["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)], k=30))
+    pages = [(i, "\n".join([words(), *rng.sample(menus, rng.randrange(4)), words()]), rng.choice("xy")) for i in range(50)]
+    common = plain_boilerplate(pages, 10)
+    assert common
+    expected = {
+        i: "\n".join(x for x in text.split("\n") if not plain_boilerplate([(0, x, host)], 0) & common) for i, text, host in pages}
+    for times in (1, 2, 15):
+        stored = [(i + 1000 * k, text, host) for i, text, host in pages for k in range(times)]
+        got = clean(spark.createDataFrame(stored, SCHEMA)).collect()
+        assert {(r.doc_id, r.text) for r in got} == {(i + 1000 * k, text) for i, text in expected.items() for k in range(times)}
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0

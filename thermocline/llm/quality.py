@@ -15,6 +15,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: A line in more than this many different documents of a host is boilerplate.
 LINE_DOCUMENTS = 10
+#: With this many versions of each document or more, a line stands for edits of few texts.
+MOST_VERSIONS = 5
 #: A document is depleted if boilerplate leaves less than this share of its words.
 MIN_LEFT_PERCENT = 30
 
@@ -48,14 +50,14 @@ def normal_line(line: Column) -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Figures of each text, its line hashes with their word counts, and
-    ``gist``, which near copies of a text mostly share."""
+    """Figures of each text, its line hashes with their word counts, ``content``,
+    which equal texts share, and ``gist``, which near copies mostly share."""
     text, host = F.coalesce("text", F.lit("")), F.coalesce("source", F.lit(""))
-    parts = documents.select("doc_id", host.alias("host"), text.alias("text"), row_key("doc_id", text, host).alias("row"))
+    parts = documents.select("doc_id", host.alias("host"), text.alias("text"), row_key("doc_id", text, host).alias("row"), F.xxhash64(text).alias("content"))
     words = parts.withColumn("words", F.array_remove(F.split("text", SPACE), "")).withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     hashed = words.select(
-        "doc_id", "host", "row", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "host", "row", "content", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -67,19 +69,20 @@ def measure(documents: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
         lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<long>")))
     return windows.select(
-        "doc_id", "host", "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", _repeated_words(F.col("windows")).alias("n_repeat_words"),
+        "doc_id", "host", "row", "content", "n_words", "word_chars", "n_symbols", "n_dup_lines", _repeated_words(F.col("windows")).alias("n_repeat_words"),
         "lines", F.coalesce(F.array_min("windows"), F.xxhash64("hashes")).alias("gist"))
 
 
 def boilerplate(measured: DataFrame, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``host`` and ``hash`` of lines in more than ``line_documents`` different
-    documents of a host.  Copies of a document are not different ones: what
-    mostly occurs in copies stands for one text and stays."""
-    seen = measured.select("host", "gist", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    documents of a host.  A text counts once, however often it is stored.  Near
+    copies are not different documents either: if they make up most of those
+    with a line, it belongs to one much-edited text and stays."""
+    texts = measured.dropDuplicates(["host", "content"]).select("host", "gist", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     return (
-        seen.groupBy("host", "hash", "gist").agg(F.count("*").alias("copies"))
-        .groupBy("host", "hash").agg(F.count("*").alias("different"), F.sum("copies").alias("documents"))
-        .where((F.col("different") > line_documents) & (2 * F.col("different") > F.col("documents")))
+        texts.groupBy("host", "hash", "gist").agg(F.count("*").alias("versions"))
+        .groupBy("host", "hash").agg(F.count("*").alias("different"), F.sum("versions").alias("texts"))
+        .where((F.col("different") > line_documents) & (MOST_VERSIONS * F.col("different") > F.col("texts")))
         .select("host", "hash"))
 
 
