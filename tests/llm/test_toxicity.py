@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 
-from thermocline.llm.toxicity import Network, score_toxicity, train
+from thermocline.llm.toxicity import Network, labelled_sample, score_toxicity, train
 
 
 def test_gradients_equal_finite_differences():
@@ -50,6 +50,28 @@ def test_learns_words_and_stems_and_scores_whole_texts(spark):
     assert late == {9001: 1, 9002: 0, 9003: 0, None: 0}
 
 
+def test_learns_from_long_texts(spark):
+    r = random.Random(4)
+    word = lambda: "".join(r.choices(["an", "er", "th", "ou", "st", "in"], k=2))
+    texts = [[word() for _ in range(1200)] for _ in range(240)]
+    for text in texts[::2]:
+        text.insert(r.randrange(len(text)), "grubber")                 # a made-up insult
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, (i + 1) % 2) for i in range(len(texts))], "doc_id long, toxic int")
+    held = [x for x in score_toxicity(docs, labels).collect() if x.held_out]
+    assert len(held) > 50 and all(x.predicted == (x.doc_id + 1) % 2 for x in held)
+
+
+def test_sample_is_bounded_by_rows_and_characters(spark):
+    docs = spark.createDataFrame([(i, "x" * (1000 * (i % 2) + 10)) for i in range(400)] + [(7, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    every = labelled_sample(docs, labels, 1000, 10**9)
+    assert len(every) == sum(zlib.crc32(str(i).encode()) % 3 != 1 for i in range(400))
+    some = labelled_sample(docs, labels, 1000, 20_000)
+    assert some == every[: len(some)] and 15_000 < sum(len(t) for t, _ in some) <= 20_000
+    assert len(labelled_sample(docs, labels, 50, 10**9)) <= 50
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import stream, table
+from .common import stream, table, written
 
 WINDOW, STRIDE = 32, 24
-#: Labelled documents to learn from at most, and their longest text in characters.
-SAMPLE, SAMPLE_CHARS = 8000, 3000
+#: Labelled documents to learn from at most, and the characters in all of their texts.
+SAMPLE, SAMPLE_CHARS = 8000, 16_000_000
 THRESHOLD = 0.7
 
 _BUCKETS, _SIZE, _STATE = 1 << 15, 12, 8
@@ -267,21 +267,38 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int, sample_chars: int) -> list[tuple[str, int]]:
+    """Whole texts and their labels, in the order of a hash of the id, for as
+    long as they are within ``sample`` documents and ``sample_chars`` characters.
+
+    Ids are picked before any text is read, so what is sent to the driver does
+    not grow with the documents.
+    """
+    known = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    place = (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5).alias("place")
+    share = min(1.0, sample / max(known.count(), 1))
+    picked = F.broadcast(known.where(place <= share))               # about ``sample`` rows
+    found = written(documents.where("text is not null").select("doc_id", "text").join(picked, "doc_id").select(place, "text", "toxic"), "labelled")
+    sizes = found.select("place", F.length("text").alias("size")).orderBy("place").limit(sample).toPandas()
+    within = sizes["place"][sizes["size"].cumsum() <= sample_chars]
+    rows = found.where(F.col("place") <= (within.max() if len(within) else -1.0)).orderBy("place", "text").collect()
+    return [(r.text, int(r.toxic)) for r in rows]
+
+
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD, sample_chars: int = SAMPLE_CHARS,
+) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher
     is more toxic) and ``predicted`` (1 from ``threshold`` on).
 
-    Learns from ``toxic`` of ``labels`` for at most ``sample`` documents of up
-    to ``SAMPLE_CHARS`` characters that are not held out, picked by a hash of
-    their id.  Every text is scored whole; a NULL text is an empty one.  Only
-    the text enters a score.  Without usable labels all scores are alike.
+    Learns from ``toxic`` of ``labels`` for documents that are not held out, long
+    ones included, as :func:`labelled_sample` picks them.  Every text is scored
+    whole; a NULL text is an empty one.  Only the text enters a score.  Without
+    usable labels all scores are alike.
     """
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     docs = documents.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    rows = (
-        docs.where(~F.col("held_out") & (F.length("text") <= SAMPLE_CHARS)).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").limit(sample).collect())
-    net = train([r.text for r in rows], [int(r.toxic) for r in rows])
+    rows = labelled_sample(documents, labels, sample, sample_chars)
+    net = train([text for text, _ in rows], [toxic for _, toxic in rows])
     broadcast = documents.sparkSession.sparkContext.broadcast(net)
     shared = _Shared(broadcast, int(np.random.default_rng().integers(1 << 62)))
     return docs.mapInArrow(_score(shared), "doc_id long, held_out boolean, score double").select(
