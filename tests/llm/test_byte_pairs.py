@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import heapq
 import os
 import random
 from array import array
@@ -28,7 +29,7 @@ def library(path):
 @pytest.fixture(scope="module")
 def encoder(path):
     with open(path, "rb") as f:
-        return BytePairEncoder(f.read(), split_pattern())
+        return BytePairEncoder(f.read(), split_pattern(0x100), split_pattern(0x110000))
 
 
 def test_equals_the_library(spark, path, library):
@@ -51,7 +52,7 @@ def test_every_character_is_split_as_by_the_library(encoder, library):
     codes = [c for c in range(0x30000) if not 0xD800 <= c < 0xE000]
     for at in range(0, len(codes), 4096):
         text = "".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in codes[at : at + 4096])
-        assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+        assert encoder.encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
 def test_random_words_merge_as_in_the_library(encoder, library):
@@ -59,14 +60,21 @@ def test_random_words_merge_as_in_the_library(encoder, library):
     for alphabet in ("ab", "etaoin", "the and ing", "=-", "é中\U0001f600"):
         for size in (2, 3, 7, 40, 900):
             text = "".join(rng.choices(alphabet, k=size))
-            assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+            assert encoder.encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
 def test_long_texts_come_in_blocks(encoder, library, monkeypatch):
     text = "one two  three\n\n" * 50
     monkeypatch.setattr(byte_pairs, "_BLOCK", 7)
     monkeypatch.setattr(byte_pairs, "REMEMBERED", 3)
-    assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+    assert encoder.encode([text])[0].tolist() == library.encode_ordinary(text)
+
+
+def test_words_of_a_batch_do_not_mix(encoder, library, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_MERGED", 50)
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdeé", k=rng.randrange(1, 12))) for _ in range(rng.randrange(9))) for _ in range(300)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == library.encode_ordinary_batch(texts)
 
 
 def test_queue_takes_the_least_rank_and_then_the_leftmost():
@@ -74,7 +82,10 @@ def test_queue_takes_the_least_rank_and_then_the_leftmost():
     queue, held = RankQueue(), []
     for _ in range(3000):
         if held and rng.random() < 0.45:
-            assert queue.take() == min(held)
+            rank = queue.first()
+            assert (rank, heapq.heappop(queue.buckets[rank])) == min(held)
+            if not queue.buckets[rank]:
+                queue.close(rank)
             held.remove(min(held))
         else:
             item = rng.choice([0, 255, 256, 70_000, rng.randrange(100_000)]), rng.randrange(10**6)
@@ -82,9 +93,12 @@ def test_queue_takes_the_least_rank_and_then_the_leftmost():
             held.append(item)
 
 
-def test_vocabulary_without_all_bytes_is_refused():
+def test_unusable_vocabularies_are_refused():
     with pytest.raises(ValueError, match="no token for the bytes"):
-        BytePairEncoder(b"YQ== 0\n", "a")
+        BytePairEncoder(b"YQ== 0\n", "a", "a")
+    lines = [base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)] + [base64.b64encode(b"a\xff") + b" 256"]
+    with pytest.raises(ValueError, match="no UTF-8 text"):
+        BytePairEncoder(b"\n".join(lines), "a", "a")
 
 
 def test_empty_table(spark, path):
