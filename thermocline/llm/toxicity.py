@@ -8,6 +8,7 @@ its document.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +144,7 @@ class Network:
         return _sigmoid(self.scale * logit + self.shift)
 
 
-def _tellings(found: list[set[int]], label: np.ndarray) -> np.ndarray:
+def _tellings(found: Iterable[set[int]], label: np.ndarray) -> np.ndarray:
     """How much more often each bucket occurs in toxic texts, as a log ratio."""
     seen = np.zeros((2, _BUCKETS))
     for buckets, y in zip(found, label):
@@ -165,7 +166,7 @@ def train(texts: list[str], labels: list[int], steps: int = 600, batch: int = 15
     split = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int32) for t in texts]
     buckets = [[0], *(features(w) for w in list(number)[1:])]
     at, owner = windows(split)
-    telling = _tellings([{b for w in set(s.tolist()) for b in buckets[w]} for s in split], label)
+    telling = _tellings(({b for w in set(s.tolist()) for b in buckets[w]} for s in split), label)
     best_word = np.array([telling[b].max() for b in buckets])
     worth = best_word[at].max(1)
     clean = np.flatnonzero(label[owner] == 0)
@@ -279,9 +280,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int, sample
     share = min(1.0, sample / max(known.count(), 1))
     picked = F.broadcast(known.where(place <= share))               # about ``sample`` rows
     found = written(documents.where("text is not null").select("doc_id", "text").join(picked, "doc_id").select(place, "text", "toxic"), "labelled")
-    sizes = found.select("place", F.length("text").alias("size")).orderBy("place").limit(sample).toPandas()
-    within = sizes["place"][sizes["size"].cumsum() <= sample_chars]
-    rows = found.where(F.col("place") <= (within.max() if len(within) else -1.0)).orderBy("place", "text").collect()
+    last, chars = -1.0, 0
+    for row in found.select("place", F.length("text").alias("size")).orderBy("place").limit(sample).collect():
+        chars += row.size
+        if chars > sample_chars:
+            break
+        last = row.place
+    rows = found.where(F.col("place") <= last).orderBy("place", "text").collect()
     return [(r.text, int(r.toxic)) for r in rows]
 
 
