@@ -1,7 +1,11 @@
 """Streaming queries equal their batch transforms; sinks are idempotent."""
 
+import json
+import pathlib
 import threading
 import time
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from thermocline.operators.decode import decode_readings
 from thermocline.operators.ingest import enrich_bronze
 from thermocline.operators.rollup import gold
 from thermocline.plans import stream_jobs
-from thermocline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from thermocline.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from thermocline.streaming import queries as Q
 from thermocline.streaming.folders import committed_folders
 from thermocline.streaming.pipeline import Layout, run_pipeline, table_counts
@@ -130,8 +134,43 @@ def test_batch_without_anomalies_writes_nothing(spark):
     d = tables_dir("sf0.001")
     out = work_dir(spark, "anomalies")
     empty = spark.read.parquet(f"{d}/readings.parquet").where(F.lit(False))
-    Q.AnomalyBatches(out)(empty, 0)
-    assert Q.read_anomalies(spark, out).count() == 0
+    alerts = Q.Alerts(f"{out}/alerts")
+    Q.AnomalyBatches(f"{out}/flagged", followers=[alerts])(empty, 0)
+    assert Q.read_anomalies(spark, f"{out}/flagged").count() == 0
+    written = [p.name for p in pathlib.Path(out.removeprefix("file:")).rglob("*") if p.is_file()]
+    assert set(written) <= {"_SUCCESS", "._SUCCESS.crc"} and not committed_folders(spark, f"{out}/alerts")
+
+
+def test_followers_see_each_batch_once(spark):
+    out, landed = work_dir(spark, "anomalies"), _landed(spark)
+    sink = Q.AnomalyBatches(f"{out}/flagged", series=["batch_ingress"], extra=["batch_ingress"],
+                            followers=[Q.BatchCounts(f"{out}/counts"), Q.Alerts(f"{out}/alerts")])
+    for _ in (1, 2):                        # the second time is a replay
+        sink(landed, 0)
+        counts = spark.read.parquet(*committed_folders(spark, f"{out}/counts")).collect()
+        records = spark.read.parquet(*committed_folders(spark, f"{out}/alerts")).collect()
+        flagged = Q.read_anomalies(spark, f"{out}/flagged", extra=["batch_ingress"]).collect()
+        readings = Counter(r.batch_ingress for r in landed.collect())
+        assert {r.batch_ingress: r.readings for r in counts} == readings and len(counts) == len(readings)
+        assert {r.batch_ingress: r.anomalies for r in counts if r.anomalies} == Counter(r.batch_ingress for r in flagged)
+        values = [json.loads(r.value) for r in records]
+        assert Counter((v.get("chip_id"), v["temp_c"], v["pressure"], v["temp_change_rate"]) for v in values) == Counter(
+            (r.chip_id, r.temp_c, r.pressure, r.temp_change_rate) for r in flagged)
+        assert all((r.key and r.key.decode()) == v.get("chip_id") for r, v in zip(records, values))
+        assert sum("timestamp" in v for v in values) == sum(r.event_timestamp is not None for r in flagged)
+        assert all(v["timestamp"] % 1000 == 0 for v in values if "timestamp" in v)
+
+
+def test_application_finds_jumps_between_batches(spark, tmp_path):
+    """Made-up readings: 18.5 and then 22.5 °C arrive in batches of their own."""
+    for offset, celsius in enumerate([18.5, 22.5]):
+        reading = json.dumps({"chip_id": "porch", "altitude": 5, "pressure": 1010, "temperature": [celsius, 70]})
+        value = json.dumps({"timestamp": (1_772_700_000 + 60 * offset) * 10**9, "reading": reading})
+        record = [(b"porch", value.encode(), "readings", 0, offset, datetime(2026, 3, 5, 9, offset), 0)]
+        spark.createDataFrame(record, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+        lay = run_pipeline(spark, str(tmp_path / "app"), topic_path=str(tmp_path / "topic"), lookback=True)
+    found = Q.read_anomalies(spark, lay.table("anomalies")).collect()
+    assert [(r.temp_c, r.prev_temp_c, r.temp_change_rate) for r in found] == [(22.5, 18.5, 4.0)]
 
 
 def test_static_input_is_refused(spark):

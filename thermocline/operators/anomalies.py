@@ -191,6 +191,16 @@ def flag_anomalies(
     return out.select(*ANOMALY_COLUMNS, *[c for c in extra if c not in ANOMALY_COLUMNS])
 
 
+def alert_records(flagged: DataFrame) -> DataFrame:
+    """Flagged readings as topic records: ``key`` is the device serial, ``value`` a
+    JSON object with ``timestamp`` in epoch nanoseconds, ``chip_id`` and the
+    measures, filled.  Both bytes; a NULL serial or time is left out."""
+    measures = ["temp_c", "temp_f", "altitude", "pressure", "prev_temp_c", "temp_change_rate", "pressure_change_rate"]
+    nanos = (F.unix_micros("event_timestamp") * 1000).alias("timestamp")
+    value = F.to_json(F.struct(nanos, "chip_id", *measures))
+    return flagged.select(F.col("chip_id").cast("binary").alias("key"), value.cast("binary").alias("value"))
+
+
 def reading_deltas(readings: DataFrame) -> DataFrame:
     """Previous values and first differences per device, before any fill.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as AU
+from ..operators.fields import field_profile
 from . import _io
 
 
@@ -57,3 +58,8 @@ def ingest_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 def decode_fault_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records per validation outcome."""
     return AU.fault_counts(_io.messages(spark, tables_dir))
+
+
+def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which JSON fields and types topic messages carry, declared or not."""
+    return field_profile(_io.messages(spark, tables_dir))

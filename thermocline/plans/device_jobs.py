@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import devices as D
 from ..operators import runs as RU
 from ..operators.decode import decode_readings
+from ..operators.grid import regular_series
 from ..operators.ingest import messages_as_text
+from ..operators.moves import location_moves
 from . import _io
 
 
@@ -58,3 +60,13 @@ def event_time_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chip_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device serials spelled several ways (case, surrounding spaces)."""
     return D.chip_id_variants(_io.readings(spark, tables_dir))
+
+
+def device_regular_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature and pressure of each device every 5 minutes, short gaps bridged."""
+    return regular_series(_io.readings(spark, tables_dir))
+
+
+def device_location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a device's reported place, with the distance moved."""
+    return location_moves(_io.readings(spark, tables_dir))

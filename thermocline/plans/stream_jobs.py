@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_path, table_path, write_table
 from ..streaming import pipeline as P
 from ..streaming import queries as Q
+from ..streaming.catch_up import catch_up
+from ..streaming.folders import committed_folders
 from ..work import work_dir
 
 
@@ -68,3 +70,37 @@ def telemetry_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     per table with its row count."""
     lay = P.run_pipeline(spark, work_dir(spark, "app"), topic_path=table_path(tables_dir, "messages"))
     return P.table_counts(spark, lay)
+
+
+def _flagged_batches(spark: SparkSession, tables_dir: str, root: str, follower: Q.BatchCounts | Q.Alerts) -> None:
+    """The anomaly stream over bronze with a follower beside its table."""
+    sink = Q.AnomalyBatches(f"{root}/anomalies", series=["batch_ingress"], extra=["batch_ingress"], followers=[follower])
+    Q.start_bronze_anomalies(spark, table_path(tables_dir, "bronze"), f"{root}/anomalies", f"{root}/_checkpoint",
+                             drain=True, sink=sink).awaitTermination()
+
+
+def anomaly_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and anomalies of each ingest batch, as the anomaly stream notes them."""
+    root = work_dir(spark, "counts")
+    _flagged_batches(spark, tables_dir, root, Q.BatchCounts(f"{root}/counts"))
+    return spark.read.schema("batch_ingress timestamp, readings bigint, anomalies bigint").parquet(
+        *committed_folders(spark, f"{root}/counts"))
+
+
+def anomaly_alerts_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed JSON records that the anomaly stream publishes for other systems."""
+    root = work_dir(spark, "alerts")
+    _flagged_batches(spark, tables_dir, root, Q.Alerts(f"{root}/alerts"))
+    folders, schema = committed_folders(spark, f"{root}/alerts"), "key binary, value binary"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def telemetry_catch_up(spark: SparkSession, tables_dir: str,
+                       decoded_until: datetime = datetime(2026, 3, 9, tzinfo=timezone.utc), fmt: str = "parquet") -> DataFrame:
+    """Bring copies of the stopped application's layers up to date with the topic;
+    one row per window of the new gold table.  ``readings`` holds all records
+    enqueued before ``decoded_until``."""
+    root = work_dir(spark, "catch_up")
+    for name, layer in (("bronze", "bronze"), ("readings", "silver")):
+        write_table(read_path(spark, table_path(tables_dir, name)), f"{root}/{layer}", fmt=fmt)
+    return catch_up(spark, root, read_path(spark, table_path(tables_dir, "messages")), decoded_until, fmt)

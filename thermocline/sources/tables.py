@@ -18,10 +18,12 @@ DEFAULT_FORMAT = "parquet"
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of tables.
 
-    A folder may hold ``<name>.parquet`` (file or directory) or ``<name>``.
+    A folder may hold ``<name>.parquet`` (file or directory) or ``<name>``; the
+    file system of a URI is asked through the active session.
     """
+    spark = SparkSession.getActiveSession() if "://" in tables_dir else None
     for candidate in (f"{tables_dir}/{name}.parquet", f"{tables_dir}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
+        if path_exists(spark, candidate) if spark else os.path.exists(candidate):
             return candidate
     return f"{tables_dir}/{name}.parquet"
 

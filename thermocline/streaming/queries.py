@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.anomalies import flag_anomalies
+from ..operators.anomalies import alert_records, flag_anomalies
 from ..operators.decode import decode_readings
 from ..operators.ingest import enrich_bronze
 from ..operators.lookback import lookback_flags
 from ..operators.rollup import gold
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
-from .folders import BatchFolders, committed_folders, remove_folder
+from .folders import BatchFolders, committed_folders, remove_folder, remove_rows
 
 TABLE_TRIGGER_SECONDS = 5
 ANOMALY_TRIGGER_SECONDS = 10
@@ -176,9 +176,9 @@ def watermarked_gold(silver: DataFrame, delay: str = "10 minutes") -> DataFrame:
 
 
 def start_watermarked_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
-                           delay: str = "10 minutes", drain: bool = False) -> StreamingQuery:
-    silver = stream_path(spark, _tail_pattern(silver_path), SILVER_SCHEMA)
-    return start_append(watermarked_gold(silver, delay), gold_path, checkpoint, drain=drain)
+                           delay: str = "10 minutes", drain: bool = False, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
+    silver = stream_path(spark, _tail_pattern(silver_path), SILVER_SCHEMA, fmt)
+    return start_append(watermarked_gold(silver, delay), gold_path, checkpoint, drain=drain, fmt=fmt)
 
 
 class AnomalyBatches:
@@ -186,13 +186,17 @@ class AnomalyBatches:
 
     Flags each micro-batch alone (with ``series`` as extra series keys, e.g.
     the ingest batch of each row) and writes the flagged rows to a folder of
-    their own.  A batch without anomalies leaves no rows; a replayed batch adds
-    none.  ``counts`` has the number of anomalies of each batch.
+    their own.  A batch without anomalies leaves no file with rows; a replayed
+    batch adds none.  ``counts`` has the number of anomalies of each batch.
+
+    Each of ``followers``, such as :class:`BatchCounts` and :class:`Alerts`, is
+    then called with the batch, its flagged rows as written, and its id.
     """
 
     def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = (), checkpoint: str | None = None,
-                 fmt: str = DEFAULT_FORMAT):
+                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = ()):
         self.folders = BatchFolders(path, checkpoint, fmt)
+        self.followers = list(followers)
         self.series = list(series)
         self.extra = list(extra)
         self.counts: dict[int, int] = {}
@@ -201,29 +205,80 @@ class AnomalyBatches:
         return flag_anomalies(batch, series=self.series + ["chip_id"], only_flagged=True, extra=self.extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        if self.folders.write(self.flagged(batch).observe(seen, F.count(F.lit(1)).alias("anomalies")), batch_id):
+        spark, seen = batch.sparkSession, Observation()
+        folder = self.folders.write(self.flagged(batch).observe(seen, F.count(F.lit(1)).alias("anomalies")), batch_id)
+        if folder:
             self.counts[batch_id] = seen.get["anomalies"]
+            if not self.counts[batch_id]:
+                remove_rows(spark, folder)
+        if self.followers:
+            flagged = read_path(spark, self.folders.find(spark, batch_id), flag_schema(spark, self.extra), self.folders.fmt)
+            for follower in self.followers:
+                follower.folders.checkpoint = self.folders.checkpoint
+                follower(batch, flagged, batch_id)
+
+
+class BatchCounts:
+    """Keeps how many readings each ingest batch held and how many were flagged:
+    ``batch_ingress``, ``readings`` and ``anomalies``.  A replay changes nothing."""
+
+    def __init__(self, path: str, fmt: str = DEFAULT_FORMAT):
+        self.folders = BatchFolders(path, fmt=fmt)
+
+    def __call__(self, batch: DataFrame, flagged: DataFrame, batch_id: int) -> None:
+        rows = batch.select("batch_ingress", F.lit(0).alias("flagged")).unionByName(
+            flagged.select("batch_ingress", F.lit(1).alias("flagged")))
+        self.folders.write(rows.groupBy("batch_ingress").agg(
+            F.count_if(F.col("flagged") == 0).alias("readings"), F.count_if(F.col("flagged") == 1).alias("anomalies")), batch_id)
+
+
+class Alerts:
+    """Publishes flagged readings as keyed JSON records (see :func:`alert_records`),
+    and nothing for a batch without any.
+
+    With ``kafka_options`` records go to Kafka's ``topic``, where a replayed batch
+    may send them again; otherwise to files under ``path``, each batch once.
+    """
+
+    def __init__(self, path: str = "", kafka_options: dict[str, str] | None = None, topic: str | None = None,
+                 fmt: str = DEFAULT_FORMAT):
+        self.folders = BatchFolders(path, fmt=fmt)
+        self.kafka_options, self.topic = kafka_options, topic
+
+    def __call__(self, batch: DataFrame, flagged: DataFrame, batch_id: int) -> None:
+        if flagged.isEmpty():
+            return
+        records = alert_records(flagged)
+        if self.kafka_options is None:
+            self.folders.write(records, batch_id)
+        else:
+            topic = {"topic": self.topic} if self.topic else {}
+            records.write.format("kafka").options(**self.kafka_options, **topic).save()
 
 
 class LookbackBatches(AnomalyBatches):
     """Anomaly sink whose differences cross batch edges.
 
-    A micro-batch is flagged against the silver table and the bronze rows that
-    landed before it (see :mod:`thermocline.operators.lookback`).
+    A micro-batch is flagged against the bronze rows that landed before it (see
+    :mod:`thermocline.operators.lookback`) and the readings at ``silver_path``,
+    decoded before bronze began.  A silver table that is decoded from this bronze
+    is not given: it holds the batch itself, whose readings would all look like
+    copies.  So a batch's history depends on what landed before it alone, and a
+    replay sees what the first attempt saw.
     """
 
-    def __init__(self, path: str, silver_path: str, bronze_path: str, checkpoint: str | None = None,
-                 fmt: str = DEFAULT_FORMAT):
-        super().__init__(path, extra=["batch_ingress"], checkpoint=checkpoint, fmt=fmt)
+    def __init__(self, path: str, silver_path: str | None, bronze_path: str, checkpoint: str | None = None,
+                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = ()):
+        super().__init__(path, extra=["batch_ingress"], checkpoint=checkpoint, fmt=fmt, followers=followers)
         self.silver_path, self.bronze_path = silver_path, bronze_path
 
     def flagged(self, batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
         landed = read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.folders.fmt)
         start = batch.agg(F.min("batch_ingress")).first()[0]
-        earlier = decode_readings(landed.where(F.col("ingress_timestamp") < F.lit(start)))
-        history = read_path(spark, self.silver_path, SILVER_SCHEMA, self.folders.fmt).unionByName(earlier)
+        history = decode_readings(landed.where(F.col("ingress_timestamp") < F.lit(start)))
+        if self.silver_path is not None:
+            history = read_path(spark, self.silver_path, SILVER_SCHEMA, self.folders.fmt).unionByName(history)
         return lookback_flags(history, batch).where("is_anomaly")
 
 
@@ -267,12 +322,11 @@ def landed_batches(bronze: DataFrame) -> DataFrame:
 
 def start_bronze_anomalies(spark: SparkSession, bronze_path: str, anomalies_path: str, checkpoint: str,
                            drain: bool = False, sink: AnomalyBatches | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Anomaly stream over bronze: each ingest batch is flagged alone, unless
     ``sink`` is a :class:`LookbackBatches`."""
-    sink = sink or AnomalyBatches(anomalies_path, series=["batch_ingress"], extra=["batch_ingress"])
-    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA,
-                         max_files_per_trigger=max_files_per_trigger)
+    sink = sink or AnomalyBatches(anomalies_path, series=["batch_ingress"], extra=["batch_ingress"], fmt=fmt)
+    bronze = stream_path(spark, _tail_pattern(bronze_path), BRONZE_SCHEMA, fmt, max_files_per_trigger)
     return start_anomalies(spark, landed_batches(bronze), anomalies_path, checkpoint, sink=sink, drain=drain)
 
 
