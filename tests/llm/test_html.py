@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -43,3 +44,31 @@ def test_odd_rows(spark):
     assert len(got) == 5 and all(r.n_chars == len(r.text) for r in got)
     assert {r.page_id: r.n_chars for r in got if r.page_id} == {1: 0, 2: 0, 4: 599_999}
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("inside, wanted", [
+    ('<p class="a"">The first of them.</p>', "The first of them."),
+    ("<p title=it's>One of them.</p><p>It's the second.</p>", "One of them.\nIt's the second."),
+    ('<p title="x>No quote ends here.</p>', "No quote ends here."),
+    ("<!--><p>After an empty comment.</p><!-- <p>no</p> --!>", "After an empty comment."),
+    ("<svg/><p>After a picture.</p><object><p>Unclosed.</p>", "After a picture.\nUnclosed."),
+    ('<ul><li><a href="/a">First link of it</a></li><li><a href="/b">Second link</a></li><li><a href="/c">Third</a></li></ul>', "First link of it\nSecond link\nThird"),
+])
+def test_broken_markup_and_linked_lists(extractor, inside, wanted):
+    page = ("<body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>News</a></li></ul></nav><article><h1>A title</h1>"
+            f"{inside}<p>The last paragraph, of some length, ends here.</p></article><footer>c us</footer></body>")
+    assert extractor.extract([page]) == [f"A title\n{wanted}\nThe last paragraph, of some length, ends here."]
+
+
+def test_pages_without_a_frame(extractor):
+    assert extractor.extract(["<p>Only a paragraph here.</p>", "Only text.", "<p>cut off <b"]) == ["Only a paragraph here.", "Only text.", "cut off"]
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<h1>", "<td>", "<p a='", "<!", "<!--", "<svg>", "</p x", '<b id="', "<"])
+def test_time_grows_with_the_page(unit):
+    def seconds(size):
+        start = time.process_time()
+        Page(unit * (size // len(unit)))
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 40 * max(seconds(100_000), 0.02)

@@ -20,14 +20,23 @@ from .common import stream, table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not part of the text, and is not markup either.
-RAW = frozenset("script style title textarea noscript template iframe svg math object canvas xmp".split())
+#: Elements whose content is not part of the text, up to their end tag.  Without one,
+#: the first kind, which holds no markup, reaches to the end of the page; the others are empty.
+RAW = frozenset("script style title textarea iframe xmp".split())
+EMBEDDED = frozenset("noscript template svg math object canvas".split())
 CONTROLS = frozenset("button input select option".split())
 #: A start tag ends an open element of these kinds, up to the enclosing one.
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 HOLDS = frozenset("html body div article section main aside ul ol dl table td th form blockquote".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# As browsers read them: a quote opens a value only right after "=", and an unclosed tag or
+# comment reaches to the end.  A quote that nothing closes is an ordinary character.
+_TAG = re.compile(r"""
+    <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?:[!?]|/[^a-zA-Z])[^>]*+(?:>|\Z) | </>
+    | <(/?)([a-zA-Z][^\s/>]*+)
+      ((?:[\s/]++ | [^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+)*+)
+      (?:>|\Z)""", re.S | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile("[a-z]+")
 
@@ -46,6 +55,16 @@ class Page:
         self.parent, self.tag, self.tokens, self.controls = [-1], ["#page"], [("#page",)], [0]
         self.runs: list[list] = []
         stack, links, at, fresh = [0], 0, 0, True
+        opened: dict[str, list[int]] = {}  # where each kind of element is in the stack
+        holders, endless = [0], set()
+
+        def close(k: int) -> None:
+            for node in reversed(stack[k:]):
+                opened[self.tag[node]].pop()
+            del stack[k:]
+            while holders[-1] >= k:
+                holders.pop()
+
         end = len(html)
         while at < end:
             m = _TAG.search(html, at)
@@ -72,27 +91,30 @@ class Page:
                 self.controls[stack[-1]] += 1
             if not tag or tag in INLINE or tag in VOID and tag != "hr":
                 continue
-            if tag in RAW:
-                if not m[1]:
-                    close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                    at = close.end() if close else end
+            if tag in RAW or tag in EMBEDDED:
+                if not m[1] and tag not in endless and not (tag in ("svg", "math") and m[3].endswith("/")):
+                    last = re.compile(rf"</{tag}(?![^\s/>])[^>]*+(?:>|\Z)", re.I).search(html, at)
+                    if last:
+                        at = last.end()
+                    elif tag in RAW:
+                        break
+                    else:
+                        endless.add(tag)
                 continue
             fresh, links = True, 0
             if m[1]:
-                for k in range(len(stack) - 1, 0, -1):
-                    if self.tag[stack[k]] == tag:
-                        del stack[k:]
-                        break
+                if opened.get(tag):
+                    close(opened[tag][-1])
                 continue
             closes = CLOSES.get(tag, "").split() or (["p"] if tag != "body" else [])
-            for k in range(len(stack) - 1, 0, -1):
-                if self.tag[stack[k]] in closes:
-                    del stack[k:]
-                    break
-                if self.tag[stack[k]] in HOLDS:
-                    break
+            nearest = max((opened[t][-1] for t in closes if opened.get(t)), default=0)
+            if nearest and nearest >= holders[-1]:
+                close(nearest)
             if tag == "hr":
                 continue
+            opened.setdefault(tag, []).append(len(stack))
+            if tag in HOLDS:
+                holders.append(len(stack))
             stack.append(len(self.parent))
             self.parent.append(stack[-2])
             self.tag.append(tag)
@@ -245,6 +267,11 @@ def training_page(r: random.Random) -> tuple[str, str]:
         return element(tags, names, inside)
 
     def block():
+        if r.random() < 0.2:
+            items = [(prose(1, 6), r.choice(["", " " + prose(2, 20)])) for _ in range(r.randrange(2, 9))]
+            main.extend(a + b for a, b in items)
+            tag = r.choice(["ul", "ul", "ol"])
+            return f"<{tag}>" + "".join(f'<li><a href="/x">{a}</a>{b}</li>' for a, b in items) + f"</{tag}>"
         text = prose(1, 90)
         main.append(text)
         return r.choice(["<p>{}</p>"] * 6 + ["<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<p><b>{}</b>", "<div>{}</div>", "<pre>{}</pre>"]).format(text)
@@ -259,6 +286,9 @@ def training_page(r: random.Random) -> tuple[str, str]:
                 parts.append(other(OTHER[4:7] + OTHER[8:]))
         return element(*MAIN, "".join(parts))
 
+    if r.random() < 0.08:
+        bare = "".join(block() for _ in range(r.choice([1, 1, 2, 5])))
+        return r.choice(["{}", "<body>{}</body>", "<html><body><div>{}</div></body></html>"]).format(bare), "\n".join(main)
     before = "".join(other(OTHER[:7]) for _ in range(r.randrange(4)))
     page = before + body() + "".join(other() for _ in range(r.randrange(4)))
     if r.random() < 0.4:
@@ -286,7 +316,8 @@ class Extractor:
             for tokens, y in zip(page.tokens, label):
                 for t in tokens if y >= 0 else ():
                     seen.setdefault(t, [1.0, 1.0])[y] += 1
-        self.telling = {t: float(np.log(b / a)) for t, (a, b) in seen.items()}
+        # What surrounds the whole page says nothing about its parts.
+        self.telling = {t: float(np.log(b / a)) for t, (a, b) in seen.items() if t not in ("#page", "<html", "<body")}
         x, y = np.concatenate([features(p, self.telling) for p in parsed]), np.concatenate(labels)
         self.trees = BoostedTrees(x[y >= 0], y[y >= 0])
 
