@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 import xxhash
 
-from thermocline.llm.urls import RULES, DigestArray, judge_urls
+from thermocline.llm.urls import RULES, DigestArray, judge_urls, listed_rules
 
 
 def test_rules_subdomains_and_words(spark):
@@ -32,3 +33,17 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     array = DigestArray(str(tmp_path / "rules"))
     assert np.array_equal(array.find([b"cd", b"ab", b"ef", b"xyz", b"w"]), [1, 0, -1, 1, -1])
     assert len(RULES) == 5
+
+
+def test_rules_from_a_table(spark):
+    """100,000 hosts, and a host of 50,000 labels."""
+    hosts = spark.range(100_000).selectExpr("'block' AS verdict", "concat('h', id, '.example') AS rule")
+    more = spark.createDataFrame([("allow", "h7.example"), ("allow", "h8.example/ok/"), (None, "x"), ("block", None)], "verdict string, rule string")
+    rules = listed_rules(hosts.unionByName(more))
+    assert len(rules) == 100_001
+    urls = ["x://a.h5.example", "x://h7.example/ok/", "x://h8.example/ok/1", "x://h100000.example/", "x://" + "a." * 50_000 + "h9.example/z"]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in got} == {
+        0: ("h5.example", "block"), 1: ("h7.example", "block"), 2: ("h8.example/ok/", "allow"), 3: (None, "allow"), 4: ("h9.example", "block")}
+    with pytest.raises(ValueError, match="more than 9 rules"):
+        listed_rules(hosts, most=9)

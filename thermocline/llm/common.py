@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..work import written
 
-__all__ = ["row_key", "stream", "table", "written"]
+__all__ = ["row_key", "spare_name", "stream", "table", "written"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,14 @@ def row_key(*columns: Column | str) -> Column:
     return F.xxhash64(*[p for c in parts for p in (c, c.isNull())])
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def stream(batches: Iterable[pa.RecordBatch], size: int = 64 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of Arrow batches of about ``size`` bytes, one row at least, so a
     few very long texts never meet in memory with thousands of others."""

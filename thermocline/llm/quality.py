@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import row_key, table, written
+from .common import row_key, spare_name, table, written
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
@@ -113,13 +113,14 @@ def judge(documents: DataFrame, line_documents: int = LINE_DOCUMENTS, min_left_p
 
 def clean(documents: DataFrame) -> DataFrame:
     """The documents that pass, all columns, without their boilerplate lines."""
-    verdicts = judge(documents).where("kept").select(F.col("row").alias("_row"), F.col("cut").alias("_cut")).dropDuplicates(["_row"])
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_cut", F.xxhash64(normal_line(x))))
+    row, cut = spare_name(documents, "row"), spare_name(documents, "cut")
+    verdicts = judge(documents).where("kept").select(F.col("row").alias(row), F.col("cut").alias(cut)).dropDuplicates([row])
+    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(cut, F.xxhash64(normal_line(x))))
     return (
-        documents.withColumn("_row", row_key("doc_id", F.coalesce("text", F.lit("")), F.coalesce("source", F.lit(""))))
-        .join(verdicts, "_row")
-        .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-        .drop("_row", "_cut"))
+        documents.withColumn(row, row_key("doc_id", F.coalesce("text", F.lit("")), F.coalesce("source", F.lit(""))))
+        .join(verdicts, row)
+        .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
+        .drop(row, cut))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

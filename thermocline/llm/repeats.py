@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import row_key, stream, table, written
+from .common import row_key, spare_name, stream, table, written
 from .suffixes import common_prefixes, suffix_array
 
 WIDTH = 200
@@ -318,9 +318,10 @@ def cut_repeats(documents: DataFrame, width: int = WIDTH, class_limit: int = CLA
 def without_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """The documents, all columns, with the repeated strings cut from ``text``.
     Characters that a cut leaves incomplete go as well."""
-    keyed = documents.withColumn("_row", row_key("doc_id", F.coalesce("text", F.lit(""))))
-    starts = repeated_starts(keyed.select(F.col("_row").alias("row"), "text"), width).select(
-        F.col("row").alias("_row"), F.col("starts").alias("_starts"))
+    row, found = spare_name(documents, "row"), spare_name(documents, "starts")
+    keyed = documents.withColumn(row, row_key("doc_id", F.coalesce("text", F.lit(""))))
+    starts = repeated_starts(keyed.select(F.col(row).alias("row"), "text"), width).select(
+        F.col("row").alias(row), F.col("starts").alias(found))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, starts: pd.Series) -> pd.Series:
@@ -328,7 +329,7 @@ def without_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
             t if s is None else b"".join(_keep(t.encode(), s, width)[0]).decode("utf-8", "ignore") for t, s in zip(text, starts)],
             dtype=object)
 
-    return keyed.join(starts, "_row", "left").withColumn("text", cut("text", "_starts")).drop("_row", "_starts")
+    return keyed.join(starts, row, "left").withColumn("text", cut("text", found)).drop(row, found)
 
 
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .common import table
 
@@ -26,6 +27,8 @@ RULES = [
 BLOCKED_WORDS = ["ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "spam", "xxx"]
 
 ALLOW, BLOCK = 0, 1
+#: Stands before blocked words in the array; no host or path has it.
+_WORD_MARK = b"?"
 
 
 class DigestArray:
@@ -84,7 +87,20 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host, rest[end : end + cut(rest[end:], "?#")]
 
 
-def _judge(name: str, lengths: list[int], default: int):
+def listed_rules(rules: DataFrame, most: int = 5_000_000) -> list[tuple[str, str]]:
+    """Rules from a table with the columns ``verdict`` (allow or block) and ``rule``.
+
+    Every machine gets the whole list, so more than ``most`` rules are refused.
+    Rows with a NULL are left out; a rule with both verdicts blocks.
+    """
+    once = rules.dropna(subset=["verdict", "rule"]).groupBy("rule").agg(F.max("verdict").alias("verdict"))
+    found = [(r["verdict"], r["rule"]) for r in once.limit(most + 1).toLocalIterator()]
+    if len(found) > most:
+        raise ValueError(f"more than {most} rules")
+    return found
+
+
+def _judge(name: str, lengths: list[int], most_labels: int, default: int):
     verdicts = np.array(["allow", "block"], object)
 
     def run(batches):
@@ -93,10 +109,10 @@ def _judge(name: str, lengths: list[int], default: int):
             parts = [split_url(u) for u in batch["url"].to_pylist()]
             tries, owner, is_rule = [], [], []
             for i, (host, path) in enumerate(parts):
-                labels = host.split(".")
+                labels = host.rsplit(".", most_labels)[-most_labels:]
                 own = [".".join(labels[k:]) + path[:n] for k in range(len(labels)) for n in lengths if n <= len(path)]
-                words = host.replace("-", ".").split(".")
-                tries += [s.encode() for s in own] + [w.encode() for w in words]
+                words = set(host.replace("-", ".").split("."))
+                tries += [s.encode() for s in own] + [_WORD_MARK + w.encode() for w in words]
                 owner += [i] * (len(own) + len(words))
                 is_rule += [True] * len(own) + [False] * len(words)
             found = rules.find(tries)
@@ -121,23 +137,23 @@ def judge_urls(
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     A rule ``host/path`` holds for its host and all subdomains where the url's
-    path starts with the rule's; the longest counts, and its verdict stands.
+    path starts with the rule's; the longest counts, and its verdict stands.  A
+    rule without a slash holds for the whole host.  Hosts in rules are lower case.
     Without a rule, ``rule`` is NULL, a blocked word in the host blocks and
     ``default`` holds otherwise.  A NULL url has an empty host and path.
     """
     codes = {"allow": ALLOW, "block": BLOCK}
     entries = {rule: codes[verdict] for verdict, rule in rules}
-    if any("/" not in rule for rule in entries):
-        raise ValueError("a rule has a host and a path, such as example.org/")
-    lengths = sorted({len(rule) - rule.index("/") for rule in entries})
-    entries |= dict.fromkeys(blocked_words, BLOCK)
+    lengths = sorted({len(rule) - len(rule.partition("/")[0]) for rule in entries})
+    most_labels = max((rule.partition("/")[0].count(".") + 1 for rule in entries), default=1)
+    entries |= {_WORD_MARK.decode() + word: BLOCK for word in blocked_words}
     # Spark hands the file to every executor; the driver's copy must last as long as the session.
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="url-rules-")), "")
     path = f"{path}rules-{os.path.basename(path[:-1])}"
     DigestArray.write(path, entries)
     pages.sparkSession.sparkContext.addFile(path)
     return pages.select("page_id", "url").mapInArrow(
-        _judge(os.path.basename(path), lengths, codes[default]), "page_id long, host string, path string, rule string, verdict string")
+        _judge(os.path.basename(path), lengths, most_labels, codes[default]), "page_id long, host string, path string, rule string, verdict string")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
