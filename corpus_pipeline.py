@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm import decontaminate, pieces, quality, repeats, simhash
-from thermocline.llm.common import row_key, table, written
+from thermocline.llm.common import row_key, spare_name, table, written
 
 
 def _counted(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("n_chars", F.length("text").cast("long"))
+    return documents.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +28,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """The first document of each group of near copies; repeated rows go too.
     Rows without an id stay if no document with one is near."""
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    name = spare_name(docs, "first")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first[name]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +40,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold nothing of the benchmark."""
-    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
-    hits = decontaminate.benchmark_hits(keyed.select(F.col("_row").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
-    return keyed.join(hits.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+    row = spare_name(docs, "row")
+    keyed = docs.withColumn(row, row_key("doc_id", "text"))
+    hits = decontaminate.benchmark_hits(keyed.select(F.col(row).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return keyed.join(hits.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +62,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of the documents in ``sf_dir`` that pass every stage: a row each with
+    ``doc_id``, ``n_tokens``, digests and ``ids``.  The folder has ``benchmark`` too."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "_"))
