@@ -1,5 +1,6 @@
 """Bringing stopped layers up to date, in two table formats."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -10,7 +11,9 @@ from thermocline.operators.decode import decode_readings
 from thermocline.operators.ingest import enrich_bronze
 from thermocline.operators.rollup import gold
 from thermocline.schemas import GOLD_COLUMNS
+from thermocline.streaming import catch_up as module
 from thermocline.streaming.catch_up import catch_up, decoded_mark
+from thermocline.streaming.folders import next_batch
 
 from .helpers import spark_rows, tables_dir
 
@@ -44,3 +47,38 @@ def test_one_run_brings_all_layers_up_to_date(spark, tmp_path, fmt):
     again = catch_up(spark, root, given["messages"], fmt=fmt)
     assert spark_rows(again, again.columns) == first
     assert size == {n: spark.read.format(fmt).load(f"{root}/{n}").count() for n in size}
+
+
+@pytest.mark.parametrize("lost", ["before the mark", "after the mark", "between files"])
+def test_lost_run_adds_no_row_twice(spark, tmp_path, monkeypatch, lost):
+    given = {n: spark.read.parquet(f"{tables_dir('sf0.001')}/{n}.parquet") for n in ("readings", "bronze", "messages")}
+    roots = [str(tmp_path / n) for n in ("whole", "lost")]
+    for root in roots:
+        given["bronze"].write.parquet(f"{root}/bronze")
+        given["readings"].write.parquet(f"{root}/silver")
+    expected = catch_up(spark, roots[0], given["messages"], UNTIL)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    def move_one(spark, folder, table, prefix):
+        part = sorted(p for p in os.listdir(folder.removeprefix("file:")) if p.startswith("part-"))[0]
+        os.rename(f"{folder.removeprefix('file:')}/{part}", f"{table}/{prefix}-{part}")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        if lost == "before the mark":
+            m.setattr(module, "next_batch", lambda s, path: stop() if path.endswith("progress") else next_batch(s, path))
+        else:
+            m.setattr(module, "move_rows", stop if lost == "after the mark" else move_one)
+        with pytest.raises(KeyboardInterrupt):
+            catch_up(spark, roots[1], given["messages"], UNTIL)
+    got = catch_up(spark, roots[1], given["messages"], UNTIL)
+    assert spark_rows(got, got.columns) == spark_rows(expected, expected.columns)
+    assert len({spark.read.parquet(f"{root}/silver").count() for root in roots}) == 1
+
+
+def test_tables_of_streams_are_refused(spark, tmp_path):
+    (tmp_path / "bronze" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="written by a stream"):
+        catch_up(spark, str(tmp_path), spark.read.parquet(f"{tables_dir('sf0.001')}/messages.parquet"))

@@ -181,9 +181,3 @@ def fault_counts(messages: DataFrame) -> DataFrame:
     parsed = parse_levels(messages_as_text(messages), "payload")
     return parsed.groupBy(validation_reason("payload").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
 
-
-def unlanded(messages: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Topic records whose (topic, partition, offset) bronze does not hold."""
-    landed = bronze.select("topic", "partition", "offset").distinct()
-    return messages.join(landed, ["topic", "partition", "offset"], "left_anti")
-

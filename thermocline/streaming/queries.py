@@ -21,9 +21,11 @@ from ..operators.anomalies import alert_records, flag_anomalies
 from ..operators.decode import decode_readings
 from ..operators.ingest import enrich_bronze
 from ..operators.lookback import lookback_flags
+from ..operators.offsets import merge_ranges, offset_ranges, outside_ranges
 from ..operators.rollup import gold
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
+from ..work import work_dir
 from .folders import BatchFolders, committed_folders, remove_folder, remove_rows
 
 TABLE_TRIGGER_SECONDS = 5
@@ -334,28 +336,56 @@ def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: s
                          topic: str | None = None, drain: bool = False, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Restart an ingest whose checkpoint is gone from what bronze holds.
 
-    Every batch is held against the (topic, partition, offset) keys landed so
-    far and only new records are appended, as ordinary files beside the old
-    ones.  So readers see old and new rows, and neither an overlap nor a
+    Only records that bronze lacks are appended, as ordinary files beside the
+    old ones.  So readers see old and new rows, and neither an overlap nor a
     replayed batch lands a record twice.  (On Kafka, :func:`resume_offsets`
-    gives the starting offsets for the same restart.)
+    gives the starting offsets for the same restart.)  With ``topic``, landed
+    rows go by that name.
     """
-    keys = ["topic", "partition", "offset"]
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        landed = read_path(batch.sparkSession, bronze_path, BRONZE_SCHEMA, fmt).select(*keys)
-        fresh = batch.dropDuplicates(keys).join(landed, keys, "left_anti").select(batch.columns)
-        enrich_bronze(fresh, topic).write.format(fmt).mode("append").save(bronze_path)
-
     return (
         require_streaming(records)
         .writeStream.option("checkpointLocation", checkpoint)
         .trigger(**_trigger(TABLE_TRIGGER_SECONDS, drain))
-        .foreachBatch(land)
+        .foreachBatch(LandOnce(bronze_path, topic, fmt))
         .start()
     )
 
 
+class LandOnce:
+    """``foreachBatch`` sink that appends the records bronze lacks.
+
+    Bronze is read once per start, for its ranges of offsets.  Each later batch is
+    held against these ranges, to which it then adds its own.  A batch that failed
+    may have landed in part, so the next attempt reads bronze again.
+    """
+
+    def __init__(self, bronze_path: str, topic: str | None = None, fmt: str = DEFAULT_FORMAT):
+        self.bronze_path, self.topic, self.fmt = bronze_path, topic, fmt
+        self.ranges: str | None = None
+
+    def _keep(self, ranges: DataFrame) -> None:
+        spark, old = ranges.sparkSession, self.ranges
+        path = work_dir(spark, "landed_ranges")
+        ranges.write.parquet(path)
+        self.ranges = path
+        if old:
+            remove_folder(spark, old)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.ranges is None:
+            self._keep(offset_ranges(read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.fmt)))
+        landed = spark.read.parquet(self.ranges)
+        named = batch if self.topic is None else batch.withColumn("topic", F.lit(self.topic))
+        fresh = outside_ranges(named, landed).dropDuplicates(["topic", "partition", "offset"])
+        try:
+            enrich_bronze(fresh).write.format(self.fmt).mode("append").save(self.bronze_path)
+            self._keep(merge_ranges(landed, offset_ranges(named)))
+        except BaseException:
+            self.ranges = None
+            raise
+
+
 def resume_offsets(spark: SparkSession, bronze_path: str, fmt: str = DEFAULT_FORMAT) -> str:
     """Kafka ``startingOffsets`` JSON resuming after the greatest landed
     offset of every partition (one small row per partition)."""
