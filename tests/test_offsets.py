@@ -2,9 +2,11 @@
 
 import random
 
-from thermocline.operators.offsets import BLOCK, merge_ranges, offset_ranges, outside_ranges
+import pytest
+
+from thermocline.operators.offsets import BLOCK, merge_ranges, offset_ranges, outside_ranges, whole_ranges
 from thermocline.schemas import BRONZE_SCHEMA
-from thermocline.streaming.queries import LandOnce, create_table
+from thermocline.streaming.queries import LandOnce, create_table, landed_ranges
 from thermocline.work import work_dir
 
 from .helpers import tables_dir
@@ -40,3 +42,37 @@ def test_bronze_is_read_once(spark, monkeypatch):
         sink(part, batch)
         assert spark.read.parquet(bronze).count() == part.select("topic", "partition", "offset").distinct().count()
     assert reads.count(True) == 1
+
+
+def test_runs_are_joined_across_blocks(spark):
+    edge = 2 * BLOCK
+    offsets = [*range(BLOCK - 3, edge + 2), edge + 5, edge + 6, 3 * BLOCK - 1, 4 * BLOCK]
+    records = spark.createDataFrame([("a", p, o) for p in (0, 1) for o in offsets], SCHEMA)
+    got = sorted(tuple(r) for r in whole_ranges(offset_ranges(records)).collect())
+    runs = [(BLOCK - 3, edge + 1), (edge + 5, edge + 6), (3 * BLOCK - 1, 3 * BLOCK - 1), (4 * BLOCK, 4 * BLOCK)]
+    assert got == [("a", p, *run) for p in (0, 1) for run in runs]
+
+
+def test_restart_reads_only_rows_landed_since(spark, monkeypatch):
+    """Ranges kept beside bronze cover old rows; those that a lost batch landed are found."""
+    messages = spark.read.parquet(f"{tables_dir('sf0.001')}/messages.parquet")
+    bronze = work_dir(spark, "bronze")
+    create_table(spark, bronze, BRONZE_SCHEMA)
+    LandOnce(bronze)(messages.where("offset % 3 = 0"), 0)
+
+    def lost(*_):
+        raise RuntimeError("lost before the ranges are noted")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr("thermocline.streaming.queries.merge_ranges", lambda *ranges: lost() if len(landed) else merge_ranges(*ranges))
+        landed = []
+        sink = LandOnce(bronze)
+        sink(messages.where("offset % 3 = 0"), 1)
+        landed.append(1)
+        sink(messages.where("offset % 3 = 1"), 2)
+    expected = messages.where("offset % 3 < 2").select("topic", "partition", "offset").distinct()
+    assert spark.read.parquet(bronze).count() == expected.count()
+    plan = landed_ranges(spark, bronze)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingress_timestamp" in plan
+    LandOnce(bronze)(messages.where("offset % 3 < 2"), 2)
+    assert spark.read.parquet(bronze).count() == expected.count()

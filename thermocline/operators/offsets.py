@@ -13,15 +13,15 @@ BLOCK = 1 << 16
 _PLACE = ["topic", "partition", "block"]
 
 
-def _joined(ranges: DataFrame) -> DataFrame:
-    """Ranges of a block that overlap or touch, as one."""
-    before = Window.partitionBy(*_PLACE).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(*_PLACE).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+def _joined(ranges: DataFrame, place: list[str] = _PLACE) -> DataFrame:
+    """Ranges of a place that overlap or touch, as one."""
+    before = Window.partitionBy(*place).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*place).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
     starts = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True))
     return (
         ranges.withColumn("_starts", starts.cast("int"))
         .withColumn("_island", F.sum("_starts").over(upto))
-        .groupBy(*_PLACE, "_island")
+        .groupBy(*place, "_island")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("_island")
     )
@@ -41,6 +41,17 @@ def merge_ranges(one: DataFrame, other: DataFrame) -> DataFrame:
     return _joined(one.unionByName(other))
 
 
+def whole_ranges(ranges: DataFrame) -> DataFrame:
+    """``topic``, ``partition``, ``first_offset`` and ``last_offset`` of every run of
+    offsets, joined across blocks.  Only ranges at a block's border, two a block at
+    most, meet in one task."""
+    place = ["topic", "partition"]
+    at_border = (F.pmod("first", F.lit(BLOCK)) == 0) | (F.pmod(F.col("last") + 1, F.lit(BLOCK)) == 0)
+    ranges = ranges.select(*place, "first", "last")
+    return ranges.where(~at_border).unionByName(_joined(ranges.where(at_border), place)).withColumnsRenamed(
+        {"first": "first_offset", "last": "last_offset"})
+
+
 def outside_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records whose offset is in none of ``ranges``."""
     r, s = ranges.alias("_ranges"), records.alias("_records")

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.offsets import whole_ranges
 from ..sources.tables import read_path, table_path, write_table
 from ..streaming import pipeline as P
 from ..streaming import queries as Q
@@ -27,19 +28,30 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_path(spark, f"{root}/bronze")
 
 
-def bronze_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart the stopped ingest over the table it left: returns the rows
-    the restart appends (every topic record bronze did not hold, once)."""
+def _resumed_bronze(spark: SparkSession, tables_dir: str) -> str:
+    """A copy of the stopped ingest's table, to which a restart added what it lacked."""
     root = work_dir(spark, "ingest")
     bronze_path = f"{root}/bronze"
     write_table(read_path(spark, table_path(tables_dir, "bronze")), bronze_path)
-    restarted = datetime.now(timezone.utc)
     records = Q.topic_stream(spark, table_path(tables_dir, "messages"))
     Q.start_resumed_ingest(spark, records, bronze_path, f"{root}/_checkpoint", drain=True).awaitTermination()
-    table = read_path(spark, bronze_path)
+    return bronze_path
+
+
+def bronze_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart the stopped ingest over the table it left: returns the rows
+    the restart appends (every topic record bronze did not hold, once)."""
+    restarted = datetime.now(timezone.utc)
+    table = read_path(spark, _resumed_bronze(spark, tables_dir))
     return table.where(F.col("ingress_timestamp") >= F.lit(restarted))
 
 
+def landed_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offsets of each topic partition have landed after the ingest was
+    restarted, as the ranges that it keeps beside bronze."""
+    return whole_ranges(Q.landed_ranges(spark, _resumed_bronze(spark, tables_dir)))
+
+
 def silver_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tail bronze, decode every row and append it to silver."""
     root = work_dir(spark, "decode")

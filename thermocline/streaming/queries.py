@@ -11,12 +11,14 @@ fixed processing-time triggers (5 s for tables, 10 s for anomalies).
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.time import MICROS_PER_HOUR
 from ..operators.anomalies import alert_records, flag_anomalies
 from ..operators.decode import decode_readings
 from ..operators.ingest import enrich_bronze
@@ -25,8 +27,7 @@ from ..operators.offsets import merge_ranges, offset_ranges, outside_ranges
 from ..operators.rollup import gold
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
-from ..work import work_dir
-from .folders import BatchFolders, committed_folders, remove_folder, remove_rows
+from .folders import BatchFolders, committed_folders, live_spans, next_batch, remove_folder, remove_rows
 
 TABLE_TRIGGER_SECONDS = 5
 ANOMALY_TRIGGER_SECONDS = 10
@@ -193,11 +194,14 @@ class AnomalyBatches:
 
     Each of ``followers``, such as :class:`BatchCounts` and :class:`Alerts`, is
     then called with the batch, its flagged rows as written, and its id.
+
+    After every ``merge_every`` batches, small folders are merged (see :meth:`merge`).
     """
 
     def __init__(self, path: str, series: Sequence[str] = (), extra: Sequence[str] = (), checkpoint: str | None = None,
-                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = ()):
+                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = (), merge_every: int = 100):
         self.folders = BatchFolders(path, checkpoint, fmt)
+        self.merge_every = merge_every
         self.followers = list(followers)
         self.series = list(series)
         self.extra = list(extra)
@@ -213,11 +217,20 @@ class AnomalyBatches:
             self.counts[batch_id] = seen.get["anomalies"]
             if not self.counts[batch_id]:
                 remove_rows(spark, folder)
-        if self.followers:
-            flagged = read_path(spark, self.folders.find(spark, batch_id), flag_schema(spark, self.extra), self.folders.fmt)
+        # A batch that is merged by now was followed by others, so its followers are done.
+        written = self.folders.find(spark, batch_id) if self.followers else None
+        if written:
+            flagged = read_path(spark, written, flag_schema(spark, self.extra), self.folders.fmt)
             for follower in self.followers:
                 follower.folders.checkpoint = self.folders.checkpoint
                 follower(batch, flagged, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            self.merge(spark)
+
+    def merge(self, spark: SparkSession, **options) -> None:
+        """Merge small folders while the stream and readers go on; ``options`` are
+        those of :meth:`BatchFolders.merge`."""
+        self.folders.merge(spark, flag_schema(spark, self.extra), **options)
 
 
 class BatchCounts:
@@ -286,7 +299,7 @@ class LookbackBatches(AnomalyBatches):
 
 def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """All committed anomalies (see :class:`AnomalyBatches`)."""
-    folders = committed_folders(spark, path)
+    folders = [span.folder for span in live_spans(spark, path)]
     schema = flag_schema(spark, extra)
     if not folders:
         return spark.createDataFrame([], schema).select(*ANOMALY_COLUMNS, *extra)
@@ -351,36 +364,60 @@ def start_resumed_ingest(spark: SparkSession, records: DataFrame, bronze_path: s
     )
 
 
+def _offset_store(bronze_path: str) -> str:
+    # Readers of the table pass over folders that begin with an underscore.
+    return f"{bronze_path.rstrip('/')}/_landed_offsets"
+
+
+def landed_ranges(spark: SparkSession, bronze_path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Ranges of the offsets that bronze holds, from those kept beside the table.
+
+    Only rows landed since these were written are read, and all rows if there are
+    none.  Rows count as landed at their ``ingress_timestamp``; after a job that
+    adds rows with older times, ``_landed_offsets`` has to be deleted.
+    """
+    rows = read_path(spark, bronze_path, BRONZE_SCHEMA, fmt)
+    kept = committed_folders(spark, _offset_store(bronze_path))
+    if not kept:
+        return offset_ranges(rows)
+    ranges = spark.read.parquet(kept[-1])
+    until = ranges.agg(F.max("landed_until")).first()[0]
+    if until is None:
+        return offset_ranges(rows)
+    # An hour more, as clocks of different machines differ.
+    since = F.timestamp_micros(F.lit(until - MICROS_PER_HOUR))
+    return merge_ranges(ranges.drop("landed_until"), offset_ranges(rows.where(F.col("ingress_timestamp") >= since)))
+
+
 class LandOnce:
     """``foreachBatch`` sink that appends the records bronze lacks.
 
-    Bronze is read once per start, for its ranges of offsets.  Each later batch is
-    held against these ranges, to which it then adds its own.  A batch that failed
-    may have landed in part, so the next attempt reads bronze again.
+    Ranges of landed offsets are kept beside bronze and grow with each batch, so
+    neither a batch nor a restart reads what landed long ago.  A batch that failed
+    may have landed in part, so the next attempt looks for such rows first.
     """
 
     def __init__(self, bronze_path: str, topic: str | None = None, fmt: str = DEFAULT_FORMAT):
         self.bronze_path, self.topic, self.fmt = bronze_path, topic, fmt
         self.ranges: str | None = None
 
-    def _keep(self, ranges: DataFrame) -> None:
-        spark, old = ranges.sparkSession, self.ranges
-        path = work_dir(spark, "landed_ranges")
-        ranges.write.parquet(path)
-        self.ranges = path
+    def _keep(self, ranges: DataFrame, landed_until: int) -> None:
+        spark, old, store = ranges.sparkSession, self.ranges, _offset_store(self.bronze_path)
+        self.ranges = BatchFolders(store).write(
+            ranges.withColumn("landed_until", F.lit(landed_until).cast("bigint")), next_batch(spark, store))
         if old:
             remove_folder(spark, old)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, now = batch.sparkSession, time.time_ns() // 1000
         if self.ranges is None:
-            self._keep(offset_ranges(read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.fmt)))
-        landed = spark.read.parquet(self.ranges)
+            self._keep(landed_ranges(spark, self.bronze_path, self.fmt), now)
+        landed = spark.read.parquet(self.ranges).drop("landed_until")
         named = batch if self.topic is None else batch.withColumn("topic", F.lit(self.topic))
         fresh = outside_ranges(named, landed).dropDuplicates(["topic", "partition", "offset"])
         try:
             enrich_bronze(fresh).write.format(self.fmt).mode("append").save(self.bronze_path)
-            self._keep(merge_ranges(landed, offset_ranges(named)))
+            self._keep(merge_ranges(landed, offset_ranges(named)), now)
         except BaseException:
             self.ranges = None
             raise
