@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import devices as D
 from ..operators import runs as RU
+from ..operators.clean import clean_readings
+from ..operators.comfort import comfort_hours
 from ..operators.decode import decode_readings
 from ..operators.grid import regular_series
 from ..operators.ingest import messages_as_text
@@ -70,3 +72,13 @@ def device_regular_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a device's reported place, with the distance moved."""
     return location_moves(_io.readings(spark, tables_dir))
+
+
+def device_comfort_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per device and day in which it was too cold, normal or too warm."""
+    return comfort_hours(_io.readings(spark, tables_dir))
+
+
+def telemetry_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every real measurement once, with one spelling per device and a usable time."""
+    return clean_readings(_io.bronze(spark, tables_dir), _io.messages(spark, tables_dir))
