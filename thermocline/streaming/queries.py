@@ -14,24 +14,28 @@ import os
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ..functions.time import MICROS_PER_HOUR
-from ..operators.anomalies import alert_records, flag_anomalies
+from ..functions.time import LOOKBACK_HOURS, MICROS_PER_HOUR, utc_date
+from ..operators.anomalies import MEASURES, alert_records, flag_anomalies
 from ..operators.decode import decode_readings
 from ..operators.ingest import enrich_bronze
 from ..operators.lookback import lookback_flags
 from ..operators.offsets import merge_ranges, offset_ranges, outside_ranges
 from ..operators.rollup import gold
+from ..operators.series import LONG_MIN
 from ..schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA, TOPIC_SCHEMA
 from ..sources.tables import DEFAULT_FORMAT, path_exists, read_path, stream_path, table_exists
-from .folders import BatchFolders, committed_folders, live_spans, next_batch, remove_folder, remove_rows
+from .folders import BatchFolders, committed_folders, live_partitions, live_spans, next_batch, remove_folder, remove_rows
 
 TABLE_TRIGGER_SECONDS = 5
 ANOMALY_TRIGGER_SECONDS = 10
 
+_HISTORY_SCHEMA = StructType([f for f in SILVER_SCHEMA if f.name in MEASURES]).add("landed", "long")
+
 
 def _trigger(seconds: int, drain: bool) -> dict:
     return {"availableNow": True} if drain else {"processingTime": f"{seconds} seconds"}
@@ -280,21 +284,54 @@ class LookbackBatches(AnomalyBatches):
     is not given: it holds the batch itself, whose readings would all look like
     copies.  So a batch's history depends on what landed before it alone, and a
     replay sees what the first attempt saw.
+
+    The measures of that history are kept by event date.  A trigger adds what
+    landed since the last one and reads the days that its own readings look back on.
     """
 
     def __init__(self, path: str, silver_path: str | None, bronze_path: str, checkpoint: str | None = None,
-                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = ()):
-        super().__init__(path, extra=["batch_ingress"], checkpoint=checkpoint, fmt=fmt, followers=followers)
+                 fmt: str = DEFAULT_FORMAT, followers: Sequence[BatchCounts | Alerts] = (), merge_every: int = 100):
+        super().__init__(path, extra=["batch_ingress"], checkpoint=checkpoint, fmt=fmt, followers=followers, merge_every=merge_every)
         self.silver_path, self.bronze_path = silver_path, bronze_path
+        # Each folder is numbered by the ingress time, in microseconds, that it reaches up to.
+        self.history = BatchFolders(f"{self.folders.path}/_history", fmt=fmt, partition_by=["event_date"])
+
+    def _measures(self, readings: DataFrame, landed: Column) -> DataFrame:
+        return readings.where(F.col("event_timestamp").isNotNull()).groupBy(*MEASURES).agg(F.min(landed).alias("landed")).withColumn(
+            "event_date", utc_date(F.col("event_timestamp")))
+
+    def _extend_history(self, spark: SparkSession, until: int) -> None:
+        """Add the rows that landed before ``until`` and are not kept yet."""
+        kept = live_spans(spark, self.history.path)
+        if kept and kept[-1].last >= until:
+            return
+        ingress = F.col("ingress_timestamp")
+        rows = read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.folders.fmt).where(ingress < F.timestamp_micros(F.lit(until)))
+        if kept:
+            rows = rows.where(ingress >= F.timestamp_micros(F.lit(kept[-1].last)))
+        fresh = self._measures(decode_readings(rows, keep=["ingress_timestamp"]), F.unix_micros(ingress))
+        if not kept and self.silver_path is not None:
+            silver = read_path(spark, self.silver_path, SILVER_SCHEMA, self.folders.fmt)
+            fresh = fresh.unionByName(self._measures(silver, F.lit(LONG_MIN)))
+        # A day's rows come from one task or few, so that a day has few files.
+        self.history.write(fresh.repartition("event_date", F.pmod(F.xxhash64("chip_id"), F.lit(8))), until)
 
     def flagged(self, batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        landed = read_path(spark, self.bronze_path, BRONZE_SCHEMA, self.folders.fmt)
-        start = batch.agg(F.min("batch_ingress")).first()[0]
-        history = decode_readings(landed.where(F.col("ingress_timestamp") < F.lit(start)))
-        if self.silver_path is not None:
-            history = read_path(spark, self.silver_path, SILVER_SCHEMA, self.folders.fmt).unionByName(history)
-        return lookback_flags(history, batch).where("is_anomaly")
+        spark, event = batch.sparkSession, F.col("event_timestamp")
+        start = batch.agg(F.min(F.unix_micros("batch_ingress"))).first()[0]
+        if start is not None:
+            self._extend_history(spark, start)
+        earlier = F.timestamp_micros(F.unix_micros(event) - int(LOOKBACK_HOURS * MICROS_PER_HOUR))
+        days = batch.select(F.explode(F.array(utc_date(event), utc_date(earlier))).alias("day")).where("day is not null").distinct()
+        # One day each at most, however many readings there are.
+        kept = live_partitions(spark, self.history.path, [f"event_date={r.day}" for r in days.collect()])
+        history = (spark.read.format(self.folders.fmt).schema(_HISTORY_SCHEMA).load(kept) if kept
+                   else spark.createDataFrame([], _HISTORY_SCHEMA))
+        return lookback_flags(history.where(F.col("landed") < F.lit(start)), batch).where("is_anomaly")
+
+    def merge(self, spark: SparkSession, **options) -> None:
+        super().merge(spark, **options)
+        self.history.merge(spark, StructType([*_HISTORY_SCHEMA]).add("event_date", "date"), **options)
 
 
 def read_anomalies(spark: SparkSession, path: str, extra: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
