@@ -50,3 +50,9 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert [tuple(r)[1:4] for r in benchmark_hits(docs, items.limit(0)).collect()] == [(2, 0, 0)]
     assert benchmark_hits(docs.limit(0), items).count() == 0
+
+
+def test_a_task_needs_one_python_worker(spark):
+    rows = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    found = benchmark_hits(rows, rows.withColumnRenamed("doc_id", "item_id"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1

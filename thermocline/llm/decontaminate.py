@@ -7,12 +7,11 @@ confirmed word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import stream, table, written
@@ -103,20 +102,14 @@ def _search(index: dict) -> callable:
     return run
 
 
-def _report(batches):
-    for batch in batches:
-        hit, digests = [], []
-        for spans, items in zip(batch["hits"].to_pylist(), batch["items"].to_pylist()):
-            total = stop = 0
-            for first, last in sorted((s["first"], s["last"]) for s in spans):
-                total += max(0, last - max(first, stop))
-                stop = max(stop, last)
-            hit.append(total)
-            digests.append(hashlib.sha256(",".join(items).encode()).hexdigest())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_words"], pa.array(hit, pa.int64()), pa.array(map(len, batch["items"].to_pylist()), pa.int64()),
-             pa.array(digests), pa.array([h > 0 for h in hit]), batch["items"]],
-            ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items"])
+def _hit_words(hits: Column) -> Column:
+    """Words inside any of the spans ``hits``, overlaps counted once."""
+    def add(done: Column, span: Column) -> Column:
+        fresh = F.greatest(F.lit(0), span["last"] - F.greatest(span["first"], done["stop"]))
+        return F.struct((done["total"] + fresh).alias("total"), F.greatest(span["last"], done["stop"]).alias("stop"))
+
+    start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("stop"))
+    return F.aggregate(F.sort_array(hits), start, add, lambda done: done["total"].cast("long"))
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -140,8 +133,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         searched = found.mapInArrow(_search(spark.sparkContext.broadcast(_index(items, counts, window))), schema)
     if searched is None:
         searched = found.mapInArrow(_search(spark.sparkContext.broadcast({})), schema)
-    return searched.select("doc_id", "n_words", "hits", "items").mapInArrow(
-        _report, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, items array<string>")
+    # Spark functions: another Python step would keep a second worker for every task.
+    return searched.select(
+        "doc_id", "n_words", _hit_words(F.col("hits")).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"), "items")
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
